@@ -95,3 +95,92 @@ def line_control_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def header_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
     return vat.header_total_mismatches(_t(spark, path))
+
+
+# Parties
+
+from invoiceflow.operators import gtu, lines, notes, parties, payments
+
+
+def clean_parties(spark: SparkSession, path: str) -> DataFrame:
+    return parties.clean_parties(_t(spark, path).parties)
+
+
+def resolve_sellers(spark: SparkSession, path: str) -> DataFrame:
+    return parties.resolve_sellers(_t(spark, path))
+
+
+def seller_block(spark: SparkSession, path: str) -> DataFrame:
+    return parties.seller_block(parties.resolve_sellers(_t(spark, path)))
+
+
+def seller_registries(spark: SparkSession, path: str) -> DataFrame:
+    return parties.seller_registries(parties.resolve_sellers(_t(spark, path)))
+
+
+def footer_lines(spark: SparkSession, path: str) -> DataFrame:
+    return parties.footer_lines(_t(spark, path).companies)
+
+
+def buyer_identity(spark: SparkSession, path: str) -> DataFrame:
+    return parties.buyer_identity(_t(spark, path))
+
+
+def buyer_address(spark: SparkSession, path: str) -> DataFrame:
+    return parties.buyer_address(_t(spark, path))
+
+
+def recipient_party(spark: SparkSession, path: str) -> DataFrame:
+    return parties.recipient_party(_t(spark, path))
+
+
+def transaction_markers(spark: SparkSession, path: str) -> DataFrame:
+    return parties.transaction_markers(_t(spark, path))
+
+
+# Payments
+
+def payment_status(spark: SparkSession, path: str) -> DataFrame:
+    return payments.payment_status(_t(spark, path))
+
+
+def payment_method(spark: SparkSession, path: str) -> DataFrame:
+    return payments.payment_method(_t(spark, path))
+
+
+def payment_terms(spark: SparkSession, path: str) -> DataFrame:
+    return payments.payment_terms(_t(spark, path))
+
+
+def payment_account(spark: SparkSession, path: str) -> DataFrame:
+    return payments.payment_account(_t(spark, path))
+
+
+# Notes, GTU and lines
+
+def invoice_descriptions(spark: SparkSession, path: str) -> DataFrame:
+    return notes.invoice_descriptions(_t(spark, path))
+
+
+def margin_scheme(spark: SparkSession, path: str) -> DataFrame:
+    return notes.margin_scheme(_t(spark, path).doc_notes)
+
+
+def gtu_matches(spark: SparkSession, path: str) -> DataFrame:
+    return gtu.gtu_matches(_t(spark, path))
+
+
+def assign_gtu(spark: SparkSession, path: str) -> DataFrame:
+    return gtu.assign_gtu(_t(spark, path))
+
+
+def pair_correction_lines(spark: SparkSession, path: str) -> DataFrame:
+    return lines.pair_correction_lines(_t(spark, path))
+
+
+def printed_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
+    return lines.printed_invoice_lines(_t(spark, path))
+
+
+def advance_orders(spark: SparkSession, path: str) -> DataFrame:
+    return lines.advance_orders(_t(spark, path))
