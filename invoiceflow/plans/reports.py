@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from invoiceflow.operators import analytics, gtu, lines, matching, notes, parties, payments, receipts, shred, vat
 from invoiceflow.operators import documents as docs
-from invoiceflow.operators import vat
+from invoiceflow.sources import payloads
+from invoiceflow.sources.receipts import decode_receipts as _decode_receipts
 from invoiceflow.sources.tables import Tables
 
+# Day the import treats as today when a known supplier's due date is missing.
+IMPORT_AS_OF = dt.date(2025, 1, 1)
+
 
 def _t(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
@@ -99,7 +108,6 @@ def header_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
 
 # Parties
 
-from invoiceflow.operators import gtu, lines, notes, parties, payments
 
 
 def clean_parties(spark: SparkSession, path: str) -> DataFrame:
@@ -184,3 +192,159 @@ def printed_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def advance_orders(spark: SparkSession, path: str) -> DataFrame:
     return lines.advance_orders(_t(spark, path))
+
+
+# Purchase invoices
+
+
+
+
+def _checked(t: Tables) -> DataFrame:
+    return shred.checked_payloads(t.messages)
+
+
+def _accepted(t: Tables) -> DataFrame:
+    return shred.accepted_payloads(_checked(t))
+
+
+def unwrap_invoice_payloads(spark: SparkSession, path: str) -> DataFrame:
+    return payloads.unwrap_invoice_payloads(_t(spark, path).messages)
+
+
+def detect_invoice_version(spark: SparkSession, path: str) -> DataFrame:
+    p = payloads.unwrap_invoice_payloads(_t(spark, path).messages)
+    ns = payloads.root_namespace(F.col("xml"))
+    return p.select("message_id", ns.alias("namespace"), payloads.form_version(ns).alias("version"))
+
+
+def quarantine_payloads(spark: SparkSession, path: str) -> DataFrame:
+    return shred.quarantine_payloads(_checked(_t(spark, path)))
+
+
+def shred_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
+    return shred.delivery_lines(_accepted(_t(spark, path)))
+
+
+def shred_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return shred.suppliers(_accepted(_t(spark, path)))
+
+
+def stock_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return matching.stock_catalog(_t(spark, path).products)
+
+
+def match_by_name(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    m = matching.match_by_name(shred.delivery_lines(_accepted(t)), matching.stock_catalog(t.products))
+    return m.select("message_id", "position", "product_id", "product_name", "product_unit", "factor",
+                    "is_matched", "warehouse_id", "mapping_id")
+
+
+def _delivery(t: Tables) -> tuple[DataFrame, DataFrame]:
+    acc = _accepted(t)
+    sup = shred.suppliers(acc)
+    lines = matching.match_delivery_lines(shred.delivery_lines(acc), sup, t.parties, t.product_mappings,
+                                          matching.stock_catalog(t.products))
+    return lines, sup
+
+
+def match_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
+    return _delivery(_t(spark, path))[0]
+
+
+def enrich_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return matching.enrich_suppliers(shred.suppliers(_accepted(t)), t.parties, IMPORT_AS_OF)
+
+
+def latest_invoice_payload(spark: SparkSession, path: str) -> DataFrame:
+    m = _t(spark, path).messages.filter(F.col("type") == payloads.INVOICE_BODY)
+    newest = m.orderBy(F.col("ts").desc(), F.col("message_id").desc()).limit(1)
+    return payloads.unwrap_invoice_payloads(newest)
+
+
+def duplicate_purchase_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return shred.duplicate_purchase_invoices(_accepted(_t(spark, path)))
+
+
+def supplier_spend_monthly(spark: SparkSession, path: str) -> DataFrame:
+    lines, sup = _delivery(_t(spark, path))
+    return analytics.supplier_spend_monthly(lines, sup)
+
+
+def unmatched_items_top(spark: SparkSession, path: str) -> DataFrame:
+    lines, sup = _delivery(_t(spark, path))
+    return analytics.unmatched_items_top(lines, sup)
+
+
+def price_change_alerts(spark: SparkSession, path: str) -> DataFrame:
+    lines, sup = _delivery(_t(spark, path))
+    return analytics.price_change_alerts(lines, sup)
+
+
+# Receipts
+
+def decode_receipts(spark: SparkSession, path: str) -> DataFrame:
+    return _decode_receipts(_t(spark, path).receipts)
+
+
+def detect_receipt_form(spark: SparkSession, path: str) -> DataFrame:
+    return receipts.detect_receipt_form(receipts.parsed_receipts(_t(spark, path)))
+
+
+def receipt_rows(spark: SparkSession, path: str) -> DataFrame:
+    return receipts.receipt_rows(receipts.parsed_receipts(_t(spark, path)))
+
+
+def receipt_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return receipts.receipt_rejects(receipts.parsed_receipts(_t(spark, path)))
+
+
+def _accepted_documents(t: Tables) -> DataFrame:
+    return receipts.mark_accepted(t, receipts.receipt_rows(receipts.parsed_receipts(t)))
+
+
+def mark_accepted(spark: SparkSession, path: str) -> DataFrame:
+    return _accepted_documents(_t(spark, path))
+
+
+def receipt_orphans(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return receipts.receipt_orphans(t, receipts.receipt_rows(receipts.parsed_receipts(t)))
+
+
+def pending_submissions(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return analytics.pending_submissions(t, receipts.registry_state(t, _accepted_documents(t)))
+
+
+def approx_acceptance_latency(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return analytics.approx_acceptance_latency(t, _accepted_documents(t))
+
+
+# Sales analytics
+
+def customer_turnover_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_turnover_monthly(_t(spark, path))
+
+
+def vat_sales_register(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return analytics.vat_sales_register(t, vat.settled_rate_rows(t))
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_buyers_monthly(_t(spark, path))
+
+
+def approx_document_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_document_value_quantiles(_t(spark, path))
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_top_products(_t(spark, path).doc_lines)
+
+
+def party_duplicate_clusters(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.party_duplicate_clusters(_t(spark, path).parties)
