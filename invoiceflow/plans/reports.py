@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from invoiceflow.operators import analytics, gtu, lines, matching, notes, parties, payments, receipts, shred, vat
+from invoiceflow.operators import (analytics, gtu, identity, lines, matching, notes, parties, payments,
+                                   receipts, render, shred, vat)
 from invoiceflow.operators import documents as docs
 from invoiceflow.sources import payloads
 from invoiceflow.sources.receipts import decode_receipts as _decode_receipts
@@ -348,3 +349,36 @@ def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
 
 def party_duplicate_clusters(spark: SparkSession, path: str) -> DataFrame:
     return analytics.party_duplicate_clusters(_t(spark, path).parties)
+
+
+# Header blocks
+
+def invoice_identity(spark: SparkSession, path: str) -> DataFrame:
+    return identity.invoice_identity(_t(spark, path))
+
+
+def tax_annotations(spark: SparkSession, path: str) -> DataFrame:
+    return identity.tax_annotations(_t(spark, path))
+
+
+# Export
+
+def nest_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return render.nest_invoices(_t(spark, path), 2)
+
+
+def export_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return render.export_rejects(_t(spark, path))
+
+
+def resolve_settings(spark: SparkSession, path: str) -> DataFrame:
+    """Settings used by the export: location code, cash accounting and the standing footer.
+
+    The tables carry no settings store, so the defaults apply, one row per
+    company that issues documents.
+    """
+    t = _t(spark, path)
+    companies = parties.till_companies(t.companies).select("company_id").distinct()
+    return companies.select(
+        "company_id", F.lit(docs.DEFAULT_LOCATION_CODE).alias("location_code"),
+        F.lit(2).alias("cash_accounting"), F.lit(None).cast("string").alias("standing_footer"))
