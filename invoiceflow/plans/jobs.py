@@ -114,12 +114,15 @@ def process_receipts(t: Tables, out_dir: str) -> DataFrame:
 REGISTRY_SCHEMA = "doc_id bigint, status string, registry_number string, accepted_at timestamp, change_set bigint"
 
 
-def read_registry(spark, path: str) -> DataFrame | None:
+def read_registry(spark, path: str, before: int | None = None) -> DataFrame | None:
+    """Current registry: per doc_id the row of the highest change set (below ``before`` if given)."""
     try:
         raw = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
         raw.limit(1).count()
     except AnalysisException:
         return None
+    if before is not None:
+        raw = raw.filter(F.col("change_set") < before)
     latest = raw.groupBy("doc_id").agg(F.max_by(F.struct("status", "registry_number", "accepted_at"),
                                                 "change_set").alias("r"))
     return latest.select("doc_id", "r.status", "r.registry_number", "r.accepted_at")
@@ -142,7 +145,7 @@ def upsert_registry(t: Tables, path: str, accepted: DataFrame, change_set: int |
     acceptances again writes nothing. The first upsert writes every document.
     """
     spark = t.spark
-    current = read_registry(spark, path)
+    current = read_registry(spark, path, before=change_set)
     if current is None:
         rows = receipts.registry_state(t, accepted)
         number = 0 if change_set is None else change_set
