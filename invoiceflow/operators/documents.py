@@ -65,7 +65,8 @@ def pos_headers(pos_register: DataFrame) -> DataFrame:
 
 def documents(t: Tables) -> DataFrame:
     """All documents of both sources, header columns plus carried columns."""
-    return backoffice_headers(t.bo_headers).unionByName(pos_headers(t.pos_register))
+    return t.derived("documents", lambda: backoffice_headers(t.bo_headers).unionByName(
+        pos_headers(t.pos_register)))
 
 
 def unified_headers(t: Tables) -> DataFrame:
@@ -93,7 +94,7 @@ def route_documents(t: Tables, location_code: str = DEFAULT_LOCATION_CODE) -> Da
 
 def own_lines(t: Tables) -> DataFrame:
     """Lines whose document exists in the lines' own source."""
-    return t.doc_lines.join(document_keys(t), ["doc_id", "source"], "left_semi")
+    return t.derived("own_lines", lambda: t.doc_lines.join(document_keys(t), ["doc_id", "source"], "left_semi"))
 
 
 def settled_advances(bo_headers: DataFrame) -> DataFrame:

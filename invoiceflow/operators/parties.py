@@ -47,6 +47,10 @@ SELLER_COLUMNS = [
 
 def sellers(t: Tables) -> DataFrame:
     """Seller per till with the contract columns plus the party city and bank name."""
+    return t.derived("sellers", lambda: _sellers(t))
+
+
+def _sellers(t: Tables) -> DataFrame:
     c = t.companies.alias("c")
     p = t.parties.alias("p")
     tc = till_companies(t.companies)

@@ -54,6 +54,26 @@ def _date_text(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
+def gather_by_key(frames: list[DataFrame], key: str) -> DataFrame:
+    """Columns of several frames, each with at most one row per key, side by side in one row per key.
+
+    Instead of a chain of joins, every frame is packed into one struct column
+    of a shared wide shape, the frames are unioned, and one aggregation by
+    key picks each frame's struct: one shuffle for all of them.
+    """
+    packed = []
+    for i, f in enumerate(frames):
+        cols = [c for c in f.columns if c != key]
+        packed.append((f"_s{i}", f.select(key, F.struct(*cols).alias(f"_s{i}")), cols))
+    types = {name: df.schema[name].dataType for name, df, _ in packed}
+    wide = None
+    for name, df, _ in packed:
+        row = df.select(key, *[F.col(n) if n == name else F.lit(None).cast(types[n]).alias(n) for n in types])
+        wide = row if wide is None else wide.unionByName(row)
+    grouped = wide.groupBy(key).agg(*[F.max(n).alias(n) for n in types])
+    return grouped.select(key, *[F.col(f"{name}.{c}").alias(c) for name, _, cols in packed for c in cols])
+
+
 def export_rejects(t: Tables) -> DataFrame:
     """Documents without a seller or without own lines; no_seller comes first."""
     d = docs.documents(t).select("doc_id", "source", "till_id")
@@ -65,11 +85,18 @@ def export_rejects(t: Tables) -> DataFrame:
     return j.select("doc_id", "source", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def nest_invoices(t: Tables, version: int = 2) -> DataFrame:
+def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True) -> DataFrame:
     """One nested record per exportable document, ready for :func:`render_invoices`."""
     if version not in (1, 2):
         raise ValueError(f"unknown form version {version}")
     v = version
+    if pin_hubs:
+        # Every section starts from these frames; checkpointing them keeps the plan short.
+        from invoiceflow.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(t.spark)
+        t.pin("documents", docs.documents(t).checkpoint())
+        t.pin("own_lines", docs.own_lines(t).checkpoint())
+        t.pin("sellers", parties.sellers(t).checkpoint())
     d = (docs.documents(t).select("doc_id", "source", "till_id", "issued_at", "is_net")
          .join(export_rejects(t).select("doc_id"), "doc_id", "left_anti"))
     kinds = docs.classify_invoices(t).select("doc_id", "kind")
@@ -139,18 +166,14 @@ def nest_invoices(t: Tables, version: int = 2) -> DataFrame:
                                                 F.col("lines_value").alias("ctl_value"))
     recipient = parties.recipient_party(t) if v == 2 else None
 
-    j = (d.join(kinds, "doc_id", "left").join(ident, "doc_id", "left")
-         .join(seller, "till_id", "left").join(regs, "till_id", "left").join(footers, "till_id", "left")
-         .join(buyer, "doc_id", "left").join(addr, "doc_id", "left").join(buckets, "doc_id", "left")
-         .join(notes_tax, "doc_id", "left").join(margin, "doc_id", "left").join(corr, "doc_id", "left")
-         .join(marks, "doc_id", "left").join(status, "doc_id", "left").join(method, "doc_id", "left")
-         .join(account, "doc_id", "left").join(descr, "doc_id", "left").join(advances, "doc_id", "left")
-         .join(line_list, "doc_id", "left").join(deductions, "doc_id", "left")
-         .join(term_list, "doc_id", "left").join(order_list, "doc_id", "left")
-         .join(control, "doc_id", "left"))
+    sections = [kinds, ident, buyer, addr, buckets, notes_tax, margin, corr, marks, status, method, account,
+                descr, advances, line_list, deductions, term_list, order_list, control]
     if recipient is not None:
-        rp = recipient.select("doc_id", *[F.col(c).alias(f"r_{c}") for c in recipient.columns if c != "doc_id"])
-        j = j.join(rp, "doc_id", "left")
+        sections.append(recipient.select(
+            "doc_id", *[F.col(c).alias(f"r_{c}") for c in recipient.columns if c != "doc_id"]))
+    per_doc = gather_by_key(sections, "doc_id")
+    j = (d.join(seller, "till_id", "left").join(regs, "till_id", "left").join(footers, "till_id", "left")
+         .join(per_doc, "doc_id", "left"))
 
     record = _record_v1(j) if v == 1 else _record_v2(j)
     return j.select(

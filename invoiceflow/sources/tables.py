@@ -74,6 +74,7 @@ class Tables:
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -85,6 +86,16 @@ class Tables:
             frames[name] = read_table(self.spark, self.base, name)
         return frames[name]
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A frame derived from the tables, built once per ``Tables`` and then shared."""
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
+
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Replace a derived frame, for example by its checkpointed copy."""
+        self._derived[name] = df
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df
