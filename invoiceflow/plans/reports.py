@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from invoiceflow.operators import (analytics, gtu, identity, lines, matching, notes, parties, payments,
-                                   receipts, render, shred, vat)
+                                   receipts, render, shred, suggest, vat)
 from invoiceflow.operators import documents as docs
 from invoiceflow.sources import payloads
 from invoiceflow.sources.receipts import decode_receipts as _decode_receipts
@@ -382,3 +382,16 @@ def resolve_settings(spark: SparkSession, path: str) -> DataFrame:
     return companies.select(
         "company_id", F.lit(docs.DEFAULT_LOCATION_CODE).alias("location_code"),
         F.lit(2).alias("cash_accounting"), F.lit(None).cast("string").alias("standing_footer"))
+
+
+# Suggestions
+
+def suggest_gtu_code(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return suggest.suggest_gtu_code(t.products, t.gtu_rules)
+
+
+def suggest_product_mapping(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    lines_, sup = _delivery(t)
+    return suggest.suggest_product_mapping(lines_, sup, t.product_mappings, matching.stock_catalog(t.products))
