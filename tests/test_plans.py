@@ -37,4 +37,4 @@ def test_catalog_filter_reaches_the_scan(spark, data_root):
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = _formatted(reports.classify_invoices(spark, os.path.join(data_root, "sf0.001")))
     schemas = [part.split("\n")[0] for part in plan.split("ReadSchema:")[1:]]
-    assert schemas and all("total:" not in s and "buyer_id" not in s and "doc_number" not in s for s in schemas)
+    assert schemas and all("total:" not in s and "doc_number" not in s and "issued" not in s for s in schemas)
