@@ -65,11 +65,8 @@ def gather_by_key(frames: list[DataFrame], key: str) -> DataFrame:
     for i, f in enumerate(frames):
         cols = [c for c in f.columns if c != key]
         packed.append((f"_s{i}", f.select(key, F.struct(*cols).alias(f"_s{i}")), cols))
-    types = {name: df.schema[name].dataType for name, df, _ in packed}
-    wide = None
-    for name, df, _ in packed:
-        row = df.select(key, *[F.col(n) if n == name else F.lit(None).cast(types[n]).alias(n) for n in types])
-        wide = row if wide is None else wide.unionByName(row)
+    wide = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [df for _, df, _ in packed])
+    types = [name for name, _, _ in packed]
     grouped = wide.groupBy(key).agg(*[F.max(n).alias(n) for n in types])
     return grouped.select(key, *[F.col(f"{name}.{c}").alias(c) for name, _, cols in packed for c in cols])
 
