@@ -10,6 +10,7 @@ from invoiceflow.functions.dates import month_start
 from invoiceflow.functions.text import not_blank, strip_id
 from invoiceflow.operators.documents import documents
 from invoiceflow.operators.parties import till_companies
+from invoiceflow.operators.sequence import previous_value
 from invoiceflow.sources.tables import Tables
 
 MONEY = "decimal(19,2)"
@@ -116,22 +117,24 @@ def price_change_alerts(lines: DataFrame, suppliers: DataFrame, threshold: float
     s = suppliers.select("message_id", "tax_id", "invoice_date")
     j = (lines.filter((F.col("is_matched") == F.lit(True)) & F.col("price").isNotNull())
          .join(s, "message_id"))
-    w = Window.partitionBy("tax_id", "product_id").orderBy(
-        F.col("invoice_date").asc_nulls_first(), "message_id", "position")
-    j = j.withColumn("previous_price", F.lag("price").over(w))
+    # Split by range so that one supplier-product pair with many deliveries is spread over many tasks.
+    order = [F.col("invoice_date").asc_nulls_first(), F.col("message_id").asc(), F.col("position").asc()]
+    j = previous_value(j, ["tax_id", "product_id"], order, "price", "previous_price")
     ratio = F.col("price") / F.col("previous_price") - F.lit(1)
     return (j.filter((F.col("previous_price") > 0) & (F.abs(ratio) > F.lit(threshold)))
             .select("tax_id", "product_id", "message_id", "position", "previous_price", "price",
                     ratio.cast("double").alias("change")))
 
 
-def party_duplicate_clusters(parties: DataFrame, max_rounds: int = 100) -> DataFrame:
+def party_duplicate_clusters(parties: DataFrame) -> DataFrame:
     """Connected components of parties linked by a shared tax id, account or email.
 
     Parties and keys form a bipartite graph (one edge per party and key, so a
     key shared by many parties adds no pairs). Minimum party ids spread across
-    it until nothing changes; each round is two partial aggregations and the
-    labels are checkpointed.
+    it until nothing changes: each round is two partial aggregations, then
+    every party takes its label's own label (pointer jumping, which shortens
+    long chains to a logarithmic number of rounds). Labels are checkpointed
+    each round; the loop runs until no label changes.
     """
     from invoiceflow.session import ensure_checkpoint_dir
 
@@ -146,14 +149,17 @@ def party_duplicate_clusters(parties: DataFrame, max_rounds: int = 100) -> DataF
     ensure_checkpoint_dir(parties.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("party_id").distinct().withColumn("label", F.col("party_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = (edges.join(labels, "party_id")
                      .groupBy("key").agg(F.min("label").alias("klabel")))
-        new = (edges.join(key_label, "key")
-               .groupBy("party_id").agg(F.min("klabel").alias("nlabel"))
-               .join(labels.withColumnRenamed("label", "old"), "party_id")
-               .select("party_id", F.least("old", "nlabel").alias("label"), "old"))
-        new = new.checkpoint()
+        spread = (edges.join(key_label, "key")
+                  .groupBy("party_id").agg(F.min("klabel").alias("nlabel"))
+                  .join(labels.withColumnRenamed("label", "old"), "party_id")
+                  .select("party_id", F.least("old", "nlabel").alias("label"), "old"))
+        hop = spread.select(F.col("party_id").alias("label"), F.col("label").alias("hop"))
+        new = (spread.join(hop, "label", "left")
+               .select("party_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
+               .checkpoint())
         changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("party_id", "label")
         if changed == 0:

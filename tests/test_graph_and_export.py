@@ -77,6 +77,22 @@ def test_party_clusters_by_union_find(spark, folder):
     assert got == want
 
 
+def test_party_clusters_long_chain(spark):
+    from invoiceflow.operators.analytics import party_duplicate_clusters
+
+    # Made-up parties: each shares an email with the next and an account with the one after,
+    # so they form one chain far longer than a few rounds of spreading would cover; two more
+    # parties share only a tax id written with different separators.
+    n = 300
+    rows = [(i, None, f"ACC {(i + 1) // 2}", f"m{i // 2}@x.pl") for i in range(1, n + 1)]
+    rows += [(1001, "123-456-78-90", None, None), (1002, "1234567890", None, None), (1003, None, None, "  ")]
+    parties = spark.createDataFrame(rows, "party_id int, tax_id string, account string, email string")
+    got = {r.party_id: (r.cluster_id, r.cluster_size) for r in party_duplicate_clusters(parties).collect()}
+    want = {i: (1, n) for i in range(1, n + 1)}
+    want.update({1001: (1001, 2), 1002: (1001, 2)})
+    assert got == want
+
+
 def test_export_laws(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     t = Tables(spark, folder)
