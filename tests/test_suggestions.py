@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import defaultdict
@@ -42,3 +43,54 @@ def test_gtu_suggestion_matches_direct_scoring(spark, data_root):
     got = {r.product_id: r.suggested_gtu for r in reports.suggest_gtu_code(spark, folder).collect()}
     assert set(got) == set(want)
     assert all(got[p] in want[p] for p in got)
+
+
+def _direct_mapping(items, examples, n_products):
+    """Best product per item by summed log(n / df) over shared words; ties go to the lowest id."""
+    word_products = defaultdict(set)
+    for pid, text in examples:
+        for w in _words(text or ""):
+            word_products[w].add(pid)
+    want = {}
+    for key in items:
+        score, shared = defaultdict(float), defaultdict(int)
+        for w in _words(key[1] or ""):
+            for pid in word_products.get(w, ()):
+                score[pid] += math.log(n_products / len(word_products[w]))
+                shared[pid] += 1
+        if score:
+            best = max(score.values())
+            pid = min(p for p, s in score.items() if abs(s - best) < 1e-9)
+            want[key] = (pid, round(best, 6), shared[pid])
+    return want
+
+
+def test_product_mapping_matches_direct_scoring(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from invoiceflow.operators import matching, suggest
+    folder = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, folder)
+    lines, sup = reports._delivery(t)
+    catalog = matching.stock_catalog(t.products)
+    cat_rows = catalog.select("product_id", "name").collect()
+    ids = {r.product_id for r in cat_rows}
+    examples = [(r.product_id, r.name) for r in cat_rows]
+    examples += [(r.product_id, r.item_name) for r in t.product_mappings.select("product_id", "item_name").collect()
+                 if r.product_id in ids]
+    items = {(r.tax_id, r.item_name, r.item_unit)
+             for r in (lines.filter(F.col("is_matched") == F.lit(False)).join(sup.select("message_id", "tax_id"),
+                                                                             "message_id")
+                       .select("tax_id", F.lower("item_name").alias("item_name"),
+                               F.lower("item_unit").alias("item_unit")).collect())}
+    want = _direct_mapping(items, examples, len(ids))
+    assert want, "the test tables should leave some items unmatched"
+    # A low split point sends most words down the common-word path as well.
+    for common_df in (1, 3, 1000):
+        got = {(r.tax_id, r.item_name, r.item_unit): (r.product_id, r.score, r.shared_words)
+               for r in suggest.suggest_product_mapping(lines, sup, t.product_mappings, catalog,
+                                                        common_df=common_df).collect()}
+        assert set(got) == set(want)
+        for key, (pid, score, shared) in want.items():
+            assert got[key][0] == pid, (common_df, key, got[key], want[key])
+            assert abs(got[key][1] - score) < 1e-5 and got[key][2] == shared
