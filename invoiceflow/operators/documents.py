@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoiceflow.functions.dates import parse_local_ts
+from invoiceflow.functions.forms import ALL_VERSIONS, version_rows
 from invoiceflow.functions.text import null_if_blank
 from invoiceflow.sources.tables import Tables
 
@@ -174,15 +175,14 @@ def corrected_originals(t: Tables) -> DataFrame:
     return link_corrected_backoffice(t).unionByName(link_corrected_pos(t))
 
 
-def correction_details(t: Tables) -> DataFrame:
+def correction_details(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS) -> DataFrame:
     reason_src = documents(t).select("doc_id", "description")
     reason = F.when(F.trim("description") != "", F.trim("description")).otherwise(F.lit("Korekta dokumentu"))
     base = corrected_originals(t).join(reason_src, "doc_id").select(
         "doc_id", reason.alias("reason"),
         F.to_date("original_issued_at").alias("original_date"),
         "original_number", "original_registry_number")
-    versions = F.explode(F.array(F.lit(1), F.lit(2))).alias("version")
-    return base.select("*", versions).select(
+    return base.select("*", version_rows(versions)).select(
         "doc_id", "version", "reason",
         F.when(F.col("version") == 1, F.lit(1)).alias("correction_type"),
         "original_date", "original_number",

@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoiceflow.operators.documents import documents
+from invoiceflow.functions.forms import ALL_VERSIONS, version_rows
 from invoiceflow.functions.text import (contact_first_name, contact_last_name, is_blank,
                                         join_nonblank, not_blank, null_if_blank, strip_id)
 from invoiceflow.sources.tables import Tables
 
 DEFAULT_COUNTRY = "PL"
-VERSIONS = (1, 2)
-
-
-def _versions() -> F.Column:
-    return F.explode(F.array(*[F.lit(v) for v in VERSIONS])).alias("version")
 
 
 def clean_parties(parties: DataFrame) -> DataFrame:
@@ -78,9 +74,9 @@ def resolve_sellers(t: Tables) -> DataFrame:
     return sellers(t).select(*SELLER_COLUMNS)
 
 
-def seller_block(resolved: DataFrame) -> DataFrame:
+def seller_block(resolved: DataFrame, versions: tuple[int, ...] = ALL_VERSIONS) -> DataFrame:
     v1 = F.col("version") == 1
-    return resolved.select("*", _versions()).select(
+    return resolved.select("*", version_rows(versions)).select(
         "till_id", "version", "tax_id",
         join_nonblank(F.col("name1"), F.col("name2"), F.col("name3"), trim=True).alias("name"),
         "country_code",
@@ -129,10 +125,10 @@ def _doc_parties(t: Tables) -> DataFrame:
     return documents(t).select("doc_id", "buyer_id", "recipient_id", "buyer_tax_id", "description")
 
 
-def buyer_identity(t: Tables) -> DataFrame:
+def buyer_identity(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS) -> DataFrame:
     p = t.parties.select(F.col("party_id").alias("buyer_id"), "name1", "name2", "contact", "email",
                          "phone", "customer_no", F.col("tax_ids").alias("rec"))
-    d = _doc_parties(t).join(p, "buyer_id", "left").select("*", _versions())
+    d = _doc_parties(t).join(p, "buyer_id", "left").select("*", version_rows(versions))
     m = F.col("rec.mask")
     v1 = F.col("version") == 1
     no_mask = F.col("rec").isNull() | m.isNull() | (m == 0)

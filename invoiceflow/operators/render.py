@@ -98,18 +98,18 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True) -> DataFra
          .join(export_rejects(t).select("doc_id"), "doc_id", "left_anti"))
     kinds = docs.classify_invoices(t).select("doc_id", "kind")
 
-    ident = identity.invoice_identity(t).filter(F.col("version") == v).drop("version", "source")
-    seller = parties.seller_block(parties.resolve_sellers(t)).filter(F.col("version") == v).drop("version")
+    ident = identity.invoice_identity(t, versions=(v,)).drop("version", "source")
+    seller = parties.seller_block(parties.resolve_sellers(t), versions=(v,)).drop("version")
     seller = seller.select("till_id", *[F.col(c).alias(f"s_{c}") for c in seller.columns if c != "till_id"])
     regs = parties.seller_registries(parties.resolve_sellers(t))
-    buyer = parties.buyer_identity(t).filter(F.col("version") == v).drop("version")
+    buyer = parties.buyer_identity(t, versions=(v,)).drop("version")
     buyer = buyer.select("doc_id", *[F.col(c).alias(f"b_{c}") for c in buyer.columns if c != "doc_id"])
     addr = parties.buyer_address(t).filter(F.col("version") == v).drop("version")
     addr = addr.select("doc_id", *[F.col(c).alias(f"a_{c}") for c in addr.columns if c != "doc_id"])
     buckets = vat.vat_buckets(vat.settled_rate_rows(t)).drop("source")
-    notes_tax = identity.tax_annotations(t).filter(F.col("version") == v).drop("version", "source")
+    notes_tax = identity.tax_annotations(t, versions=(v,)).drop("version", "source")
     margin = notes.margin_scheme(t.doc_notes).drop("margin_id")
-    corr = docs.correction_details(t).filter(F.col("version") == v).drop("version")
+    corr = docs.correction_details(t, versions=(v,)).drop("version")
     marks = parties.transaction_markers(t)
     status = payments.payment_status(t)
     method = payments.payment_method(t).filter(F.col("version") == v).drop("version")
