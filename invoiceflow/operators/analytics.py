@@ -82,9 +82,18 @@ def approx_acceptance_latency(t: Tables, accepted: DataFrame, accuracy: int = 10
                     F.col("q")[1].alias("p95_hours")))
 
 
+def _pending_ids(registry: DataFrame) -> DataFrame:
+    """Distinct ids of documents still pending in ``registry``.
+
+    Joined as an inner join rather than a semi join: Catalyst would push a
+    semi join below the union of the two document sources and plan the whole
+    registry, receipt decoding included, once per source.
+    """
+    return registry.filter(F.col("status") == "pending").select("doc_id").distinct()
+
+
 def pending_submissions(t: Tables, registry: DataFrame) -> DataFrame:
-    pend = registry.filter(F.col("status") == "pending").select("doc_id")
-    d = document_companies(t).select("doc_id", "company_id", "issued_at").join(pend, "doc_id", "left_semi")
+    d = document_companies(t).select("doc_id", "company_id", "issued_at").join(_pending_ids(registry), "doc_id")
     return (d.groupBy("company_id", month_start(F.col("issued_at")).alias("month"))
             .agg(F.count("*").alias("pending"), F.min("issued_at").alias("oldest_issued_at")))
 
@@ -167,3 +176,54 @@ def party_duplicate_clusters(parties: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return (labels.join(sizes, "label").filter(F.col("cluster_size") >= 2)
             .select("party_id", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+# Due buckets of purchase invoices, in report order.
+DUE_BUCKETS = ("overdue", "due_within_7_days", "due_later", "no_due_date")
+
+
+def supplier_payment_due(suppliers: DataFrame, numbers: DataFrame, lines: DataFrame, as_of) -> DataFrame:
+    """Purchase invoices per supplier and due bucket as of ``as_of``.
+
+    ``suppliers`` has one row per message with tax_id, full_name and
+    due_date; ``numbers`` gives each message's invoice_number; ``lines``
+    carries each message's line values. An invoice received in several
+    messages (same supplier tax id and number) counts once, from its lowest
+    message id. Buckets: due before ``as_of`` is overdue, within the seven
+    days from ``as_of`` is due soon, later is due later, no date is its own.
+    """
+    s = suppliers.select("message_id", "tax_id", "full_name", "due_date").join(numbers, "message_id", "left")
+    numbered = F.col("tax_id").isNotNull() & F.col("invoice_number").isNotNull()
+    # The first message of each numbered invoice; a pre-aggregation, so a supplier
+    # with a large share of the invoices is combined map-side before the shuffle.
+    first = (s.filter(numbered).groupBy("tax_id", "invoice_number")
+             .agg(F.min("message_id").alias("message_id")).select("message_id"))
+    kept = s.filter(~numbered).select("message_id").unionByName(first)
+    values = lines.groupBy("message_id").agg(F.sum("value").alias("value"))
+    inv = (s.join(kept, "message_id", "left_semi").join(values, "message_id", "left"))
+    day = F.lit(as_of).cast("date")
+    bucket = (F.when(F.col("due_date").isNull(), F.lit(DUE_BUCKETS[3]))
+              .when(F.col("due_date") < day, F.lit(DUE_BUCKETS[0]))
+              .when(F.col("due_date") < F.date_add(day, 7), F.lit(DUE_BUCKETS[1]))
+              .otherwise(F.lit(DUE_BUCKETS[2])))
+    return (inv.groupBy("tax_id", bucket.alias("bucket"))
+            .agg(F.min("full_name").alias("supplier_name"),
+                 F.count("*").alias("invoices"),
+                 F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("value"),
+                 F.min("due_date").alias("earliest_due")))
+
+
+def registry_gaps_by_till(t: Tables, registry: DataFrame) -> DataFrame:
+    """Documents still without a registry number per till and issue day, oldest day first
+    and documents without an issue time last.
+
+    Shows at which tills and on which days submissions lag, with the value
+    that is still unreported. The grouping is combined map-side, so a till
+    that issues most documents does not make one long task.
+    """
+    d = documents(t).select("doc_id", "till_id", "issued_at", "total").join(_pending_ids(registry), "doc_id")
+    return (d.groupBy("till_id", F.to_date("issued_at").alias("issue_day"))
+            .agg(F.count("*").alias("pending"),
+                 F.sum("total").cast(MONEY).alias("pending_value"),
+                 F.min("issued_at").alias("oldest_issued_at"))
+            .orderBy(F.col("issue_day").asc_nulls_last(), "till_id"))

@@ -273,6 +273,14 @@ def supplier_spend_monthly(spark: SparkSession, path: str) -> DataFrame:
     return analytics.supplier_spend_monthly(lines, sup)
 
 
+def supplier_payment_due(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    acc = _accepted(t)
+    sup = matching.enrich_suppliers(shred.suppliers(acc), t.parties, IMPORT_AS_OF)
+    return analytics.supplier_payment_due(sup, shred.invoice_numbers(acc), shred.delivery_lines(acc),
+                                          IMPORT_AS_OF)
+
+
 def unmatched_items_top(spark: SparkSession, path: str) -> DataFrame:
     lines, sup = _delivery(_t(spark, path))
     return analytics.unmatched_items_top(lines, sup)
@@ -319,6 +327,11 @@ def pending_submissions(spark: SparkSession, path: str) -> DataFrame:
     return analytics.pending_submissions(t, receipts.registry_state(t, _accepted_documents(t)))
 
 
+def registry_gaps_by_till(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return analytics.registry_gaps_by_till(t, receipts.registry_state(t, _accepted_documents(t)))
+
+
 def approx_acceptance_latency(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return analytics.approx_acceptance_latency(t, _accepted_documents(t))
