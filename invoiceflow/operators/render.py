@@ -71,9 +71,19 @@ def gather_by_key(frames: list[DataFrame], key: str) -> DataFrame:
     return grouped.select(key, *[F.col(f"{name}.{c}").alias(c) for name, _, cols in packed for c in cols])
 
 
-def export_rejects(t: Tables) -> DataFrame:
-    """Documents without a seller or without own lines; no_seller comes first."""
-    d = docs.documents(t).select("doc_id", "source", "till_id")
+def _only(df: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """``df`` restricted to the documents in ``ids`` (all of them when ``ids`` is None)."""
+    if ids is None:
+        return df
+    return df.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
+def export_rejects(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Documents without a seller or without own lines; no_seller comes first.
+
+    ``ids`` (a frame with ``doc_id``) limits the check to those documents.
+    """
+    d = _only(docs.documents(t).select("doc_id", "source", "till_id"), ids)
     has_seller = parties.till_companies(t.companies).select("till_id", F.lit(True).alias("seller"))
     has_lines = docs.own_lines(t).select("doc_id", "source").distinct().withColumn("has_lines", F.lit(True))
     j = d.join(has_seller, "till_id", "left").join(has_lines, ["doc_id", "source"], "left")
@@ -82,8 +92,15 @@ def export_rejects(t: Tables) -> DataFrame:
     return j.select("doc_id", "source", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True) -> DataFrame:
-    """One nested record per exportable document, ready for :func:`render_invoices`."""
+def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataFrame | None = None) -> DataFrame:
+    """One nested record per exportable document, ready for :func:`render_invoices`.
+
+    ``ids`` (a frame with ``doc_id``) limits the export to those documents,
+    for example to export again the documents of one correction run. Every
+    section is still built from the whole tables, so advances and corrected
+    originals outside ``ids`` are found; only the per-document results are
+    restricted, which Catalyst pushes towards the scans where it can.
+    """
     if version not in (1, 2):
         raise ValueError(f"unknown form version {version}")
     v = version
@@ -94,8 +111,8 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True) -> DataFra
         t.pin("documents", docs.documents(t).checkpoint())
         t.pin("own_lines", docs.own_lines(t).checkpoint())
         t.pin("sellers", parties.sellers(t).checkpoint())
-    d = (docs.documents(t).select("doc_id", "source", "till_id", "issued_at", "is_net")
-         .join(export_rejects(t).select("doc_id"), "doc_id", "left_anti"))
+    d = (_only(docs.documents(t).select("doc_id", "source", "till_id", "issued_at", "is_net"), ids)
+         .join(export_rejects(t, ids).select("doc_id"), "doc_id", "left_anti"))
     kinds = docs.classify_invoices(t).select("doc_id", "kind")
 
     ident = identity.invoice_identity(t, versions=(v,)).drop("version", "source")
@@ -168,7 +185,7 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True) -> DataFra
     if recipient is not None:
         sections.append(recipient.select(
             "doc_id", *[F.col(c).alias(f"r_{c}") for c in recipient.columns if c != "doc_id"]))
-    per_doc = gather_by_key(sections, "doc_id")
+    per_doc = gather_by_key([_only(f, ids) for f in sections], "doc_id")
     j = (d.join(seller, "till_id", "left").join(regs, "till_id", "left").join(footers, "till_id", "left")
          .join(per_doc, "doc_id", "left"))
 

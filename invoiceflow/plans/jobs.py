@@ -25,18 +25,19 @@ from invoiceflow.sources.tables import Tables
 INVOICE_OUTPUT_SCHEMA = "doc_id bigint, source string, kind string, xml string, issue_month date"
 
 
-def export_invoices(t: Tables, out_dir: str, version: int = 2) -> DataFrame:
-    """Every document to one invoice XML of the given form version, plus rejects.
+def export_invoices(t: Tables, out_dir: str, version: int = 2, ids: DataFrame | None = None) -> DataFrame:
+    """Every document (or every document in ``ids``) to one invoice XML of the
+    given form version, plus rejects.
 
     Writes ``invoices`` partitioned by issue month and ``rejects`` beside it,
     then reads the invoices back and checks that exported plus rejected
-    documents account for every document exactly once.
+    documents account for every selected document exactly once.
     """
     if version not in (1, 2):
         raise ValueError(f"unknown form version {version}")
     spark = t.spark
-    rejects = render.export_rejects(t)
-    rendered = render.render_invoices(render.nest_invoices(t, version))
+    rejects = render.export_rejects(t, ids)
+    rendered = render.render_invoices(render.nest_invoices(t, version, ids=ids))
     (rendered.write.mode("overwrite").partitionBy("issue_month")
      .parquet(f"{out_dir}/invoices"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
@@ -44,7 +45,10 @@ def export_invoices(t: Tables, out_dir: str, version: int = 2) -> DataFrame:
     back_rejects = spark.read.parquet(f"{out_dir}/rejects")
     written = back.count()
     rejected = back_rejects.count()
-    expected = docs.document_keys(t).count()
+    keys = docs.document_keys(t)
+    if ids is not None:
+        keys = keys.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    expected = keys.count()
     if written + rejected != expected:
         raise RuntimeError(f"export wrote {written} documents and {rejected} rejects for {expected} documents")
     return back.select("doc_id", "source", "issue_month", "kind", "xml")

@@ -119,6 +119,20 @@ def test_export_laws(spark, data_root):
     assert again == exported
 
 
+def test_export_of_chosen_documents_matches_full_export(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, folder)
+    full = {r.doc_id: r.xml for r in render.render_invoices(render.nest_invoices(t, 2)).collect()}
+    rejected = {r.doc_id for r in render.export_rejects(t).collect()}
+    # every third exported document, one rejected document and an id no document has
+    chosen = sorted(full)[::3] + sorted(rejected)[:1] + [-1]
+    ids = spark.createDataFrame([(i,) for i in chosen], "doc_id bigint")
+    out = jobs.export_invoices(t, job_output_dir(spark, "test_export_ids"), 2, ids=ids)
+    got = {r.doc_id: r.xml for r in out.collect()}
+    assert got == {i: full[i] for i in chosen if i in full}
+    assert {r.doc_id for r in render.export_rejects(t, ids).collect()} == set(chosen) & rejected
+
+
 def test_roundtrip_is_exact(spark, data_root):
     from invoiceflow.plans import runs
     rows = runs.roundtrip_check(spark, os.path.join(data_root, "sf0.001")).collect()
