@@ -118,8 +118,14 @@ def process_receipts(t: Tables, out_dir: str) -> DataFrame:
 REGISTRY_SCHEMA = "doc_id bigint, status string, registry_number string, accepted_at timestamp, change_set bigint"
 
 
-def read_registry(spark, path: str, before: int | None = None) -> DataFrame | None:
-    """Current registry: per doc_id the row of the highest change set (below ``before`` if given)."""
+def read_registry(spark, path: str, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+    """Current registry: per doc_id the row of the highest change set (below ``before`` if given).
+
+    ``only`` (a frame with ``doc_id``) limits the result to those documents;
+    the change sets are filtered before they are grouped, so an upsert of a
+    few acceptances does not regroup the whole history (a small ``only`` is
+    broadcast by adaptive execution and the filter runs in the scan stage).
+    """
     try:
         raw = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
         raw.limit(1).count()
@@ -127,6 +133,8 @@ def read_registry(spark, path: str, before: int | None = None) -> DataFrame | No
         return None
     if before is not None:
         raw = raw.filter(F.col("change_set") < before)
+    if only is not None:
+        raw = raw.join(only.select("doc_id").distinct(), "doc_id", "left_semi")
     latest = raw.groupBy("doc_id").agg(F.max_by(F.struct("status", "registry_number", "accepted_at"),
                                                 "change_set").alias("r"))
     return latest.select("doc_id", "r.status", "r.registry_number", "r.accepted_at")
@@ -149,7 +157,7 @@ def upsert_registry(t: Tables, path: str, accepted: DataFrame, change_set: int |
     acceptances again writes nothing. The first upsert writes every document.
     """
     spark = t.spark
-    current = read_registry(spark, path, before=change_set)
+    current = read_registry(spark, path, before=change_set, only=accepted)
     if current is None:
         rows = receipts.registry_state(t, accepted)
         number = 0 if change_set is None else change_set
@@ -170,6 +178,22 @@ def upsert_registry(t: Tables, path: str, accepted: DataFrame, change_set: int |
     return rows
 
 
+def compact_registry(spark, path: str, out_path: str) -> DataFrame:
+    """Write the current registry at ``path`` as a single change set at ``out_path``.
+
+    The compacted table keeps the highest change-set number, so later upserts
+    continue the numbering; reading it groups one row per document instead of
+    the whole history. ``path`` is left as it is. Returns the compacted table.
+    """
+    current = read_registry(spark, path)
+    if current is None:
+        raise ValueError(f"no registry at {path}")
+    top = spark.read.schema(REGISTRY_SCHEMA).parquet(path).agg(F.max("change_set")).first()[0]
+    (current.withColumn("change_set", F.lit(top).cast("bigint"))
+     .write.mode("overwrite").partitionBy("change_set").parquet(out_path))
+    return read_registry(spark, out_path)
+
+
 def registry_merge(t: Tables, path: str) -> DataFrame:
     """Upsert the acceptances of all receipts into the registry and return the current table."""
     rows = receipts.receipt_rows(parse_receipts(decode_receipts(t.receipts)))

@@ -104,3 +104,41 @@ def test_pending_submissions_match_direct_grouping(spark, data_root, folder):
     got = {(r.company_id, r.month): [r.pending, r.oldest_issued_at]
            for r in reports.pending_submissions(spark, path).collect()}
     assert got == dict(want)
+
+
+def test_registry_upserts_and_compaction(spark, data_root):
+    from invoiceflow.plans import jobs
+    from invoiceflow.session import job_output_dir
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    pending = sorted(r.doc_id for r in receipts.registry_state(t, reports._accepted_documents(t).limit(0))
+                     .filter("status = 'pending'").collect())
+    assert len(pending) >= 3
+    a, b, c = pending[:3]
+    schema = "doc_id bigint, registry_number string, accepted_at timestamp"
+    t0 = dt.datetime(2024, 5, 1, 12, 0)
+    # Made-up registry numbers and acceptance times.
+    first = spark.createDataFrame([(a, "R-A2", t0), (b, "R-B1", t0)], schema)
+    later = spark.createDataFrame([(a, "R-A1", t0 - dt.timedelta(hours=1)), (b, "R-B0", t0 + dt.timedelta(hours=1)),
+                                   (-1, "R-none", t0)], schema)
+    path = job_output_dir(spark, "test_registry")
+    jobs.upsert_registry(t, path, first)
+    written = {r.doc_id for r in jobs.upsert_registry(t, path, later).collect()}
+    assert written == {a}  # only the earlier acceptance replaces; unknown ids are ignored
+    again = jobs.upsert_registry(t, path, later).collect()
+    assert again == []  # merging the same acceptances again writes nothing
+
+    def state(p):
+        return {r.doc_id: (r.status, r.registry_number) for r in jobs.read_registry(spark, p).collect()}
+
+    before = state(path)
+    assert before[a] == ("accepted", "R-A1") and before[b] == ("accepted", "R-B1") and before[c][0] == "pending"
+    compact = job_output_dir(spark, "test_registry_compact")
+    jobs.compact_registry(spark, path, compact)
+    assert state(compact) == before
+    assert spark.read.parquet(compact).select("change_set").distinct().count() == 1
+    last = spark.createDataFrame([(c, "R-C1", t0)], schema)
+    jobs.upsert_registry(t, path, last)
+    jobs.upsert_registry(t, compact, last)
+    assert state(compact) == state(path)
+    assert state(path)[c] == ("accepted", "R-C1")
