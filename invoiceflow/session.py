@@ -11,9 +11,15 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "invoiceflow", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with adaptive execution on and the web UI off."""
+    """Session with adaptive execution on and the web UI off.
+
+    Call-site capture for DataFrame error messages is off: it costs several
+    JVM round trips per column expression, which makes building the wide
+    export plans several seconds slower.
+    """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -23,6 +23,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())
