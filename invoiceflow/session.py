@@ -15,7 +15,8 @@ def build_session(app_name: str = "invoiceflow", master: str | None = None,
 
     Call-site capture for DataFrame error messages is off: it costs several
     JVM round trips per column expression, which makes building the wide
-    export plans several seconds slower.
+    export plans several seconds slower. Streaming state (the receipt
+    deduplication keeps every message id) lives in RocksDB, off the JVM heap.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -23,6 +24,8 @@ def build_session(app_name: str = "invoiceflow", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC"))
     if master:
         builder = builder.master(master)
