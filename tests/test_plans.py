@@ -1,4 +1,4 @@
-"""Physical plans: built-in expressions only, no nested-loop joins, filters pushed to the scans."""
+"""Physical plans: built-in expressions only, no nested-loop joins, filters pushed to the scans and below groupings."""
 
 from __future__ import annotations
 
@@ -38,3 +38,24 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = _formatted(reports.classify_invoices(spark, os.path.join(data_root, "sf0.001")))
     schemas = [part.split("\n")[0] for part in plan.split("ReadSchema:")[1:]]
     assert schemas and all("total:" not in s and "doc_number" not in s and "issued" not in s for s in schemas)
+
+
+def test_registry_read_filters_documents_before_grouping(spark, data_root):
+    import datetime as dt
+
+    from invoiceflow.plans import jobs
+    from invoiceflow.session import job_output_dir
+    from invoiceflow.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    path = job_output_dir(spark, "test_registry_plan")
+    # A made-up acceptance of one document.
+    acc = spark.createDataFrame([(1, "R-1", dt.datetime(2024, 1, 1))],
+                                "doc_id bigint, registry_number string, accepted_at timestamp")
+    jobs.upsert_registry(t, path, acc)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        jobs.read_registry(spark, path, only=acc)._jdf.queryExecution(), "simple")
+    lines = plan.splitlines()
+    semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    partial = next(i for i, line in enumerate(lines) if "partial_max_by" in line)
+    assert partial < semi  # the semi join sits below (is printed after) the grouping
