@@ -17,10 +17,12 @@ def build_session(app_name: str = "invoiceflow", master: str | None = None,
     JVM round trips per column expression, which makes building the wide
     export plans several seconds slower. Streaming state (the receipt
     deduplication keeps every message id) lives in RocksDB, off the JVM heap.
+    Checkpoints, written each round by the iterative operators, are compressed.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+               .config("spark.checkpoint.compress", "true")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

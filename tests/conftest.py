@@ -24,6 +24,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+               .config("spark.checkpoint.compress", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())
