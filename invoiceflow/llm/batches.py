@@ -61,8 +61,8 @@ def hash_words(texts: list[bytes | None], word_byte: np.ndarray) -> tuple[np.nda
     A word is a longest run of bytes marked in ``word_byte`` (256 booleans),
     after lower-casing A-Z; words never cross texts.
     """
-    # A separator after each text keeps words apart; byte 0 is never part of a word here.
-    raw, bounds = utf8_bytes([(t or b"") + b"\0" for t in texts])
+    between = bytes([int(np.argmin(word_byte))])  # keeps the words of neighbouring texts apart
+    raw, bounds = utf8_bytes([(t or b"") + between for t in texts])
     raw = ASCII_LOWER[raw]
     inside = word_byte[raw]
     edge = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).view(np.int8)))
