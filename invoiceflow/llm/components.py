@@ -18,26 +18,27 @@ def written(rows: DataFrame, name: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Rows (id, label): the smallest id that each linked id reaches over ``links`` (a, b).
 
-    Each round replaces every link by links to the smallest neighbour, first
-    of the larger ids and then of the smaller ones, which turns each component
-    into a star in a logarithmic number of rounds in practice. Neighbourhoods
-    are reduced by partial aggregation, so a very large one is no hot task.
+    Each round is two steps. First every id links its larger neighbours to the
+    smallest id around it, then its smaller neighbours and itself. Components
+    turn into stars in a logarithmic number of rounds. The smallest neighbour
+    comes from a partial aggregation, so a very large star is no hot task.
     """
-    def point(edges: DataFrame) -> DataFrame:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        return both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    def ordered(edges: DataFrame) -> DataFrame:
+        return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
-    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    edges = written(ordered(links), "links")
     while True:
-        low = point(edges)
-        # Both ends of a link join the smaller end's smallest neighbour.
-        hooked = edges.join(low, "a").select("a", "b", "low")
-        after = (hooked.select("a", F.col("low").alias("b")).unionByName(hooked.select(F.col("b").alias("a"), F.col("low").alias("b")))
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-        after = written(after, "links")
-        # A star forest has one link for each id that isn't a centre, and no centre is anyone's leaf.
-        leaves = after.select("a").distinct()
-        if after.groupBy("a").count().where("count > 1").isEmpty() and after.join(leaves.withColumnRenamed("a", "b"), "b", "left_semi").isEmpty():
-            return after.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
-                after.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
+        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = around.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = ordered(edges.join(low.withColumnRenamed("a", "b"), "b").select("a", F.col("low").alias("b")))
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(least, "a")
+        after = written(ordered(small.select("a", F.col("low").alias("b"))
+                                .unionByName(small.select(F.col("b").alias("a"), F.col("low").alias("b")))), "links")
+        # Done when every id but the centres has one link, and it leads to a centre.
+        leaves = after.groupBy("a").count()
+        inner = after.join(leaves.select(F.col("a").alias("b")), "b", "left_semi")
+        if leaves.where("count > 1").isEmpty() and inner.isEmpty():
+            centres = after.select("b").distinct()
+            return after.toDF("id", "label").unionByName(centres.select(F.col("b").alias("id"), F.col("b").alias("label")))
         edges = after

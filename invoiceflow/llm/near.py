@@ -15,8 +15,7 @@ shingles, those that most other sets have in their prefix too. Passages that
 many documents share are left out this way, while near copies still meet.
 
 Large groups of near copies never become all pairs. First each set is
-compared with one partner of another component only, for as long as that
-finds links. What is left to compare are pairs of sets of different
+compared with a few partners of other components only. What is left to compare are pairs of sets of different
 components, which are all compared; so no link between components is lost.
 
 Sets are named by 64-bit hashes of their shingles: among a billion different
@@ -42,6 +41,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Further matches asked for, in hundredths of the set's size.
 EXTRA = 6
+#: Partners that each set is compared with, turn by turn, before all remaining pairs are.
+TURNS = (1, 4, 16)
 WORD_BYTE = np.array([chr(b) not in " \t\n\r\v\f" for b in range(256)])
 
 
@@ -130,22 +131,44 @@ def _candidates(rows: DataFrame) -> DataFrame:
     shared = (rows.withColumn("n", F.count("*").over(same)).where("n > 1")
               .dropDuplicates(["shingle", "set"]).withColumn("n", F.count("*").over(same)).where("n > 1"))
     order = Window.partitionBy("set").orderBy(F.desc("n"), "shingle")
-    return shared.withColumn("place", F.row_number().over(order)).where(F.col("place") > _left_out(F.col("size"))).select("shingle", "set", "size")
+    return (shared.withColumn("place", F.row_number().over(order)).where(F.col("place") > _left_out(F.col("size")))
+            .withColumn("matches", F.count("*").over(Window.partitionBy("set"))).select("shingle", "set", "size", "matches", "n"))
 
 
-def _relabelled(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """``shared`` with each set's component as label, for shingles that several components have."""
-    found = components(links).select(F.col("id").alias("set"), F.col("label"))
-    rows = shared.join(found, "set", "left").withColumn("label", F.coalesce("label", "set"))
-    ends = rows.groupBy("shingle").agg(F.min(F.struct("label", "set")).alias("low"), F.max(F.struct("label", "set")).alias("high"))
-    return written(rows.join(ends.where("low.label <> high.label"), "shingle"), "near_shared")
+def _may_link(a: Column, b: Column, matches: Column) -> Column:
+    """Whether sets of sizes a and b that share ``matches`` of the candidate shingles can be similar enough."""
+    # Shingles in common are matches, or lie beyond a prefix, or were left out by either side.
+    beyond = lambda n: _rest(n) - 1 - F.floor(n * EXTRA / 100)
+    least = F.ceil((a + b) * PERCENT / (100 + PERCENT)) - F.greatest(beyond(a), beyond(b)) - _left_out(a) - _left_out(b)
+    return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT) & (matches >= least)
+
+
+def _apart(shared: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
+    """Shingles that several components have, with each set's component, and two sets drawn for each shingle."""
+    if links is None:
+        rows = shared.withColumns({"label": F.col("set"), "members": F.lit(1).cast("long")})
+    else:
+        found = components(links)
+        found = found.join(found.groupBy("label").agg(F.count("*").alias("members")), "label").withColumnRenamed("id", "set")
+        rows = shared.join(found, "set", "left").withColumns({"label": F.coalesce("label", "set"), "members": F.coalesce("members", F.lit(1))})
+    drawn = F.struct(F.xxhash64("set", "shingle", F.lit(turn)).alias("draw"), "members", "label", "set", "size", "matches")
+    ends = rows.groupBy("shingle").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"),
+                                       (F.min("label") < F.max("label")).alias("several"))
+    return written(rows.join(ends.where("several").drop("several"), "shingle"), "near_shared")
 
 
-def _partners(rows: DataFrame) -> DataFrame:
-    """For each set the one partner of another component that it shares most prefix shingles with."""
-    other = F.when(F.col("low.label") == F.col("label"), F.col("high.set")).otherwise(F.col("low.set"))
-    counts = rows.groupBy(F.col("set").alias("a"), other.alias("b")).count()
-    return counts.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+def _partners(rows: DataFrame, most: int) -> DataFrame:
+    """For each set up to ``most`` of the sets drawn for its shingles, from larger components than its own.
+
+    Those that it shares more shingles with come first, rare ones counting more.
+    """
+    drawn = rows.select("set", "size", "matches", "members", "label", "n", F.explode(F.array("low", "high")).alias("other"))
+    larger = F.struct("members", "label") < F.struct("other.members", "other.label")
+    able = _may_link(F.col("size"), F.col("other.size"), F.least("matches", "other.matches"))
+    weights = (drawn.where(larger & (F.col("label") != F.col("other.label")) & able)
+               .groupBy(F.col("set").alias("a"), F.col("other.set").alias("b")).agg(F.sum(1 / F.col("n")).alias("weight")))
+    order = Window.partitionBy("a").orderBy(F.desc("weight"), "b")
+    return weights.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("a", "b")
 
 
 def _crossing(rows: DataFrame) -> DataFrame:
@@ -153,14 +176,12 @@ def _crossing(rows: DataFrame) -> DataFrame:
     labels = rows.select("shingle", "label").distinct()
     two = (labels.withColumnRenamed("label", "label_a").join(labels.withColumnRenamed("label", "label_b"), "shingle")
            .where("label_a < label_b"))
-    side = lambda x: rows.select("shingle", F.col("label").alias(f"label_{x}"), F.col("set").alias(x), F.col("size").alias(f"size_{x}"))
+    side = lambda x: rows.select("shingle", F.col("label").alias(f"label_{x}"), F.col("set").alias(x),
+                                 F.col("size").alias(f"size_{x}"), F.col("matches").alias(f"matches_{x}"))
     a, b = F.col("size_a"), F.col("size_b")
     pairs = (two.join(side("a"), ["shingle", "label_a"]).join(side("b"), ["shingle", "label_b"])
-             .where((a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT)).groupBy("a", "b", "size_a", "size_b").count())
-    # Shingles in common are matches, or lie beyond a prefix, or were left out by either side.
-    beyond = lambda n: _rest(n) - 1 - F.floor(n * EXTRA / 100)
-    least = F.ceil((a + b) * PERCENT / (100 + PERCENT)) - F.greatest(beyond(a), beyond(b)) - _left_out(a) - _left_out(b)
-    return pairs.where(F.col("count") >= least).select("a", "b")
+             .where(_may_link(a, b, F.least("matches_a", "matches_b"))).groupBy("a", "b", "size_a", "size_b").count())
+    return pairs.where(_may_link(a, b, F.col("count"))).select("a", "b")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -173,14 +194,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sets = written(texts.mapInArrow(_texts, "set long, _text string").join(shared.select("set").distinct(), "set", "left_semi")
                    .mapInArrow(_shingles, "set long, shingles binary").dropDuplicates(["set"]), "near_sets")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    apart = _relabelled(shared, links)
-    while True:
-        found = written(_linked(_partners(apart), sets), "near_links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        apart = _relabelled(shared, links)
+    links, apart = None, _apart(shared, None, 0)
+    for turn, most in enumerate(TURNS, 1):
+        found = written(_linked(_partners(apart, most), sets), "near_links")
+        links = found if links is None else links.unionByName(found)
+        apart = _apart(shared, links, turn)
     links = links.unionByName(written(_linked(_crossing(apart), sets), "near_links"))
     labels = components(links).withColumnRenamed("id", "set")
 
