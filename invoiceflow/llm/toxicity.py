@@ -31,7 +31,7 @@ from invoiceflow.llm.batches import small_batches
 from invoiceflow.llm.components import written
 from invoiceflow.llm.language import fold
 
-LETTERS, SPAN, DECAY, PART = 28, 6, 0.7, 16
+LETTERS, SPAN, DECAY, PART = 33, 6, 0.7, 16
 GAPS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
 #: Digits and signs often written for a letter.
 LOOKS_LIKE = str.maketrans("013457@$", "oieastas")
@@ -52,11 +52,13 @@ def words_of(text: str | None) -> set[str]:
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter codes with SPAN zeros after each word, the start of each word, and its norm in the kernel."""
-    flat = np.frombuffer(("\0" * SPAN).join([*words, ""]).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-    latin = (flat >= 97) & (flat <= 122)
-    sizes = np.array([len(w) for w in words])
+    marked = [f"{{{w}}}" for w in words]  # the ends of a word count as letters
+    flat = np.frombuffer(("\0" * SPAN).join([*marked, ""]).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    codes = np.where((flat >= 97) & (flat <= 122), flat - 96, 29 + flat % 4)
+    codes[flat == ord("{")], codes[flat == ord("}")], codes[flat == 0] = 27, 28, 0
+    sizes = np.array([len(w) for w in marked])
     norm = np.sqrt(sum(np.maximum(sizes - b, 0) * DECAY ** (2 * b) for _, b in GAPS))
-    return np.where(latin, flat - 96, np.where(flat == 0, 0, 27)), np.cumsum(sizes + SPAN) - sizes - SPAN, np.maximum(norm, 1e-9)
+    return codes, np.cumsum(sizes + SPAN) - sizes - SPAN, np.maximum(norm, 1e-9)
 
 
 def _triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
