@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from invoiceflow.llm.batches import hash_grams, hash_words, small_batches
-from invoiceflow.llm.components import components, written
+from invoiceflow.llm.components import bounded, components, written
 
 SHINGLE = 5
 PERCENT = 75
@@ -119,7 +119,7 @@ def _common(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs (a, b) of sets that are similar enough."""
-    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
+    both = (bounded(written(pairs, "near_pairs")).join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b"))
     total = F.octet_length("x") / 8 + F.octet_length("y") / 8
     return both.withColumn("common", _common("x", "y")).where(F.col("common") * 100 >= (total - F.col("common")) * PERCENT).select("a", "b")
@@ -191,7 +191,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = written(rows.mapInArrow(_members, f"{schema}, n_shingles long, set long"), "near_members")
     texts = rows.select("_text")
     shared = written(_candidates(texts.mapInArrow(_prefixes, "shingle long, set long, size long")), "near_shared")
-    sets = written(texts.mapInArrow(_texts, "set long, _text string").join(shared.select("set").distinct(), "set", "left_semi")
+    named = bounded(written(shared.select("set").distinct(), "near_names"))
+    sets = written(texts.mapInArrow(_texts, "set long, _text string").join(named, "set", "left_semi")
                    .mapInArrow(_shingles, "set long, shingles binary").dropDuplicates(["set"]), "near_sets")
 
     links, apart = None, _apart(shared, None, 0)

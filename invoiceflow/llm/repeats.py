@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoiceflow.llm.batches import BASE, mix, powers, sliding_min, small_batches, utf8_bytes
-from invoiceflow.llm.components import written
+from invoiceflow.llm.components import bounded, written
 
 LENGTH, GRAM, BLOCK = 400, 64, 64
 EDGE = BLOCK - 1
@@ -183,7 +183,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = texts.mapInArrow(_anchor_rows, "digest binary, anchor long, first long, last long, at long")
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     runs = found.join(twice, "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "last", "at")).alias("runs"))  # of one text
-    some = written(texts.join(runs, "digest"), "repeat_runs")
+    runs = written(runs, "repeat_runs")
+    some = written(texts.join(bounded(runs.select("digest")), "digest", "left_semi").join(runs, "digest"), "repeat_texts")
     strings = some.mapInArrow(_blocks, "core binary, before binary, after binary, digest binary, start long")
     shared = (strings.repartition("core").sortWithinPartitions("core").mapInArrow(_shared, "digest binary, starts array<long>")
               .groupBy("digest").agg(F.collect_list("starts").alias("starts")))
