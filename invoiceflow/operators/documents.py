@@ -202,7 +202,7 @@ def advance_references(t: Tables) -> DataFrame:
     return v1.unionByName(v2)
 
 
-def correction_chain_final(t: Tables, max_rounds: int = 64) -> DataFrame:
+def correction_chain_final(t: Tables) -> DataFrame:
     """Root document and depth of every correction chain, by pointer jumping.
 
     Every document keeps a jump target and the number of pointers that jump
@@ -229,9 +229,7 @@ def correction_chain_final(t: Tables, max_rounds: int = 64) -> DataFrame:
                      F.col("target").isNull().alias("done"))
              .checkpoint())
     moving = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if moving == 0:
-            break
+    while moving:
         look = state.select(F.col("doc_id").alias("anc"), F.col("anc").alias("anc2"),
                             F.col("depth").alias("depth2"), F.col("done").alias("done2"))
         state = (state.join(look, "anc", "left")

@@ -13,6 +13,7 @@ import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from invoiceflow.functions.dates import month_start
 from invoiceflow.operators import documents as docs
@@ -33,6 +34,17 @@ def clean_text(c: Column) -> Column:
     return F.regexp_replace(c, _CONTROL, "")
 
 
+def clean_record(c: Column, kind: DataType) -> Column:
+    """A nested record with every text in it cleaned."""
+    if isinstance(kind, StringType):
+        return clean_text(c)
+    if isinstance(kind, StructType):
+        return F.when(c.isNotNull(), F.struct(*[clean_record(c.getField(f.name), f.dataType).alias(f.name) for f in kind]))
+    if isinstance(kind, ArrayType):
+        return F.transform(c, lambda x: clean_record(x, kind.elementType))
+    return c
+
+
 def opt(**fields: Column) -> Column:
     """A struct that is NULL (and so left out) when all of its fields are NULL."""
     present = functools.reduce(lambda a, b: a | b, [v.isNotNull() for v in fields.values()])
@@ -133,8 +145,8 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     account = payments.payment_account(t)
 
     descr = _sorted_list(notes.invoice_descriptions(t), "doc_id", ["position"],
-                         F.struct(clean_text(F.col("key")).alias("Klucz"),
-                                  clean_text(F.col("value")).alias("Wartosc")), "descriptions")
+                         F.struct(F.col("key").alias("Klucz"),
+                                  F.col("value").alias("Wartosc")), "descriptions")
     refs = docs.advance_references(t).filter(F.col("version") == v)
     if v == 1:
         adv_el = F.col("reference")
@@ -144,11 +156,11 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     advances = _sorted_list(refs, "doc_id", ["advance_id"], adv_el, "advances")
     pl = lines.printed_invoice_lines(t).filter(F.col("version") == v)
     line_el = F.struct(
-        F.col("line_no").alias("NrWierszaFa"), clean_text(F.col("name")).alias("P_7"),
+        F.col("line_no").alias("NrWierszaFa"), F.col("name").alias("P_7"),
         *([F.col("product_id").cast("string").alias("Indeks")] if v == 2 else []),
-        clean_text(F.col("pkwiu")).alias("PKWiU"),
-        *([clean_text(F.col("note")).alias("DodatkoweInfo")] if v == 1 else []),
-        clean_text(F.col("unit")).alias("P_8A"), F.col("quantity").alias("P_8B"),
+        F.col("pkwiu").alias("PKWiU"),
+        *([F.col("note").alias("DodatkoweInfo")] if v == 1 else []),
+        F.col("unit").alias("P_8A"), F.col("quantity").alias("P_8B"),
         F.col("p_9a").alias("P_9A"), F.col("p_9b").alias("P_9B"), F.col("p_11").alias("P_11"),
         F.col("p_11a").alias("P_11A"), F.col("p_12").alias("P_12"),
         *([F.col("p_12_procedura").alias("P_12_Procedura")] if v == 1 else []),
@@ -156,26 +168,26 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     line_list = _sorted_list(pl, "doc_id", ["line_no"], line_el, "lines")
     ded = vat.advance_deductions(t)
     deductions = (_sorted_list(ded, "doc_id", ["advance_id"],
-                               F.struct(F.col("amount").alias("Kwota"), clean_text(F.col("reason")).alias("Powod")),
+                               F.struct(F.col("amount").alias("Kwota"), F.col("reason").alias("Powod")),
                                "deductions")
                   .join(ded.groupBy("doc_id").agg(F.first("deductions_total").alias("deductions_total")), "doc_id"))
     terms = payments.payment_terms(t).filter(F.col("due_date").isNotNull())
     term_el = (F.struct(_date_text(F.col("due_date")).alias("TerminPlatnosci"),
-                        clean_text(F.col("form_name")).alias("TerminPlatnosciOpis")) if v == 1 else
+                        F.col("form_name").alias("TerminPlatnosciOpis")) if v == 1 else
                F.struct(_date_text(F.col("due_date")).alias("Termin"),
-                        clean_text(F.col("form_name")).alias("TerminOpis")))
+                        F.col("form_name").alias("TerminOpis")))
     term_list = _sorted_list(terms.withColumn("pid", F.coalesce("payment_id", F.lit(0))), "doc_id", ["pid"],
                              term_el, "terms")
     orders = lines.advance_orders(t)
-    order_el = F.struct(F.col("line_no").alias("NrWierszaZam"), clean_text(F.col("name")).alias("P_7Z"),
-                        clean_text(F.col("unit")).alias("P_8AZ"), F.col("quantity").alias("P_8BZ"),
+    order_el = F.struct(F.col("line_no").alias("NrWierszaZam"), F.col("name").alias("P_7Z"),
+                        F.col("unit").alias("P_8AZ"), F.col("quantity").alias("P_8BZ"),
                         F.col("net_price").alias("P_9AZ"), F.col("net").alias("P_11NettoZ"),
                         F.col("vat").alias("P_11VatZ"), F.col("p_12").alias("P_12Z"))
     order_list = (_sorted_list(orders, "doc_id", ["line_no"], order_el, "order_lines")
                   .join(orders.groupBy("doc_id").agg(F.first("order_value").alias("order_value"),
                                                      F.first("line_count").alias("order_count")), "doc_id"))
     footers = _sorted_list(parties.footer_lines(t.companies), "till_id", ["position"],
-                           F.struct(clean_text(F.col("text")).alias("StopkaFaktury")), "footers")
+                           F.struct(F.col("text").alias("StopkaFaktury")), "footers")
     control = vat.line_control_totals(t).select("doc_id", F.col("line_count").alias("ctl_count"),
                                                 F.col("lines_value").alias("ctl_value"))
     recipient = parties.recipient_party(t) if v == 2 else None
@@ -190,9 +202,9 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
          .join(per_doc, "doc_id", "left"))
 
     record = _record_v1(j) if v == 1 else _record_v2(j)
-    return j.select(
-        "doc_id", "source", month_start(F.col("issued_at")).alias("issue_month"), "kind",
-        record.alias("invoice"))
+    nested = j.select("doc_id", "source", month_start(F.col("issued_at")).alias("issue_month"), "kind",
+                      record.alias("invoice"))
+    return nested.withColumn("invoice", clean_record(F.col("invoice"), nested.schema["invoice"].dataType))
 
 
 def _header(v: int) -> Column:
@@ -201,7 +213,7 @@ def _header(v: int) -> Column:
                  F.lit(identity.FORM_CODE).alias("_VALUE")).alias("KodFormularza"),
         F.lit(v).alias("WariantFormularza"),
         _ts_text(F.col("created_at")).alias("DataWytworzeniaFa"),
-        clean_text(F.col("system_info")).alias("SystemInfo"))
+        F.col("system_info").alias("SystemInfo"))
 
 
 def _totals() -> list[Column]:
@@ -228,20 +240,20 @@ def _record_common_top(v: int) -> list[Column]:
 
 def _record_v2(j: DataFrame) -> Column:
     pod1 = F.struct(
-        F.struct(F.col("s_tax_id").alias("NIP"), clean_text(F.col("s_name")).alias("Nazwa")).alias("DaneIdentyfikacyjne"),
-        F.struct(F.col("s_country_code").alias("KodKraju"), clean_text(F.col("s_address_1")).alias("AdresL1"),
-                 clean_text(F.col("s_address_2")).alias("AdresL2")).alias("Adres"),
+        F.struct(F.col("s_tax_id").alias("NIP"), F.col("s_name").alias("Nazwa")).alias("DaneIdentyfikacyjne"),
+        F.struct(F.col("s_country_code").alias("KodKraju"), F.col("s_address_1").alias("AdresL1"),
+                 F.col("s_address_2").alias("AdresL2")).alias("Adres"),
         opt(Email=F.col("s_email"), Telefon=F.col("s_phone")).alias("DaneKontaktowe"))
     pod2 = F.struct(
-        opt(NIP=F.col("b_tax_id"), BrakID=F.col("b_no_id"), Nazwa=clean_text(F.col("b_name"))).alias("DaneIdentyfikacyjne"),
-        opt(KodKraju=F.col("a_country_code"), AdresL1=clean_text(F.col("a_address_1")),
-            AdresL2=clean_text(F.col("a_address_2"))).alias("Adres"),
+        opt(NIP=F.col("b_tax_id"), BrakID=F.col("b_no_id"), Nazwa=F.col("b_name")).alias("DaneIdentyfikacyjne"),
+        opt(KodKraju=F.col("a_country_code"), AdresL1=F.col("a_address_1"),
+            AdresL2=F.col("a_address_2")).alias("Adres"),
         opt(Email=F.col("b_email"), Telefon=F.col("b_phone")).alias("DaneKontaktowe"),
         F.col("b_customer_no").alias("NrKlienta"))
     pod3 = F.when(F.col("r_party_id").isNotNull(), F.struct(
-        opt(NIP=F.col("r_tax_id"), BrakID=F.col("r_no_id"), Nazwa=clean_text(F.col("r_name"))).alias("DaneIdentyfikacyjne"),
-        opt(KodKraju=F.col("r_country_code"), AdresL1=clean_text(F.col("r_address_1")),
-            AdresL2=clean_text(F.col("r_address_2"))).alias("Adres"),
+        opt(NIP=F.col("r_tax_id"), BrakID=F.col("r_no_id"), Nazwa=F.col("r_name")).alias("DaneIdentyfikacyjne"),
+        opt(KodKraju=F.col("r_country_code"), AdresL1=F.col("r_address_1"),
+            AdresL2=F.col("r_address_2")).alias("Adres"),
         opt(Email=F.col("r_email"), Telefon=F.col("r_phone")).alias("DaneKontaktowe"),
         F.col("r_role").alias("Rola"), F.col("r_customer_no").alias("NrKlienta")))
     margin_yes = F.col("p_pmarzy").isNotNull()
@@ -255,13 +267,13 @@ def _record_v2(j: DataFrame) -> Column:
     has_corr = F.col("reason").isNotNull()
     fa = F.struct(
         F.lit(identity.CURRENCY).alias("KodWaluty"), _date_text(F.col("issue_date")).alias("P_1"),
-        clean_text(F.col("issue_place")).alias("P_1M"), clean_text(F.col("doc_number")).alias("P_2"),
+        F.col("issue_place").alias("P_1M"), F.col("doc_number").alias("P_2"),
         _date_text(F.col("sale_date")).alias("P_6"), *_totals(), adnotacje.alias("Adnotacje"),
         F.col("kind").alias("RodzajFaktury"),
-        F.when(has_corr, clean_text(F.col("reason"))).alias("PrzyczynaKorekty"),
+        F.when(has_corr, F.col("reason")).alias("PrzyczynaKorekty"),
         F.when(has_corr, F.struct(
             _date_text(F.col("original_date")).alias("DataWystFaKorygowanej"),
-            clean_text(F.col("original_number")).alias("NrFaKorygowanej"),
+            F.col("original_number").alias("NrFaKorygowanej"),
             F.col("registry_flag").alias("NrKSeF"),
             F.col("original_registry_number").alias("NrKSeFFaKorygowanej"))).alias("DaneFaKorygowanej"),
         F.col("fp").alias("FP"), F.col("tp").alias("TP"), F.col("descriptions").alias("DodatkowyOpis"),
@@ -271,8 +283,8 @@ def _record_v2(j: DataFrame) -> Column:
                  F.when(F.col("paid"), _date_text(F.col("paid_on"))).alias("DataZaplaty"),
                  F.when(~F.col("paid"), F.col("terms")).alias("TerminPlatnosci"),
                  F.col("method").alias("FormaPlatnosci"), F.col("other_flag").alias("PlatnoscInna"),
-                 clean_text(F.col("other_name")).alias("OpisPlatnosci"),
-                 opt(NrRB=F.col("account"), NazwaBanku=clean_text(F.col("bank_name"))).alias("RachunekBankowy"))
+                 F.col("other_name").alias("OpisPlatnosci"),
+                 opt(NrRB=F.col("account"), NazwaBanku=F.col("bank_name")).alias("RachunekBankowy"))
         .alias("Platnosc"),
         F.when(F.col("order_lines").isNotNull(), F.struct(
             F.col("order_value").alias("WartoscZamowienia"),
@@ -284,16 +296,16 @@ def _record_v2(j: DataFrame) -> Column:
 
 def _record_v1(j: DataFrame) -> Column:
     pod1 = F.struct(
-        F.struct(F.col("s_tax_id").alias("NIP"), clean_text(F.col("s_name")).alias("PelnaNazwa")).alias("DaneIdentyfikacyjne"),
-        F.struct(F.struct(F.col("s_country_code").alias("KodKraju"), clean_text(F.col("s_street")).alias("Ulica"),
-                          clean_text(F.col("s_house_no")).alias("NrDomu"), clean_text(F.col("s_city")).alias("Miejscowosc"),
+        F.struct(F.col("s_tax_id").alias("NIP"), F.col("s_name").alias("PelnaNazwa")).alias("DaneIdentyfikacyjne"),
+        F.struct(F.struct(F.col("s_country_code").alias("KodKraju"), F.col("s_street").alias("Ulica"),
+                          F.col("s_house_no").alias("NrDomu"), F.col("s_city").alias("Miejscowosc"),
                           F.col("s_postcode").alias("KodPocztowy")).alias("AdresPol")).alias("Adres"),
         F.col("s_email").alias("Email"), F.col("s_phone").alias("Telefon"))
     pod2 = F.struct(
-        opt(BrakID=F.col("b_no_id"), NIP=F.col("b_tax_id"), PelnaNazwa=clean_text(F.col("b_name"))).alias("DaneIdentyfikacyjne"),
+        opt(BrakID=F.col("b_no_id"), NIP=F.col("b_tax_id"), PelnaNazwa=F.col("b_name")).alias("DaneIdentyfikacyjne"),
         F.when(F.col("a_country_code").isNotNull(), F.struct(F.struct(
-            F.col("a_country_code").alias("KodKraju"), clean_text(F.col("a_street")).alias("Ulica"),
-            clean_text(F.col("a_house_no")).alias("NrDomu"), clean_text(F.col("a_city")).alias("Miejscowosc"),
+            F.col("a_country_code").alias("KodKraju"), F.col("a_street").alias("Ulica"),
+            F.col("a_house_no").alias("NrDomu"), F.col("a_city").alias("Miejscowosc"),
             F.col("a_postcode").alias("KodPocztowy")).alias("AdresPol"))).alias("Adres"),
         F.col("b_email").alias("Email"), F.col("b_phone").alias("Telefon"), F.col("b_customer_no").alias("NrKlienta"))
     adnotacje = F.struct(
@@ -309,14 +321,14 @@ def _record_v1(j: DataFrame) -> Column:
         F.col("lines").alias("FaWiersz")))
     fa = F.struct(
         F.lit(identity.CURRENCY).alias("KodWaluty"), _date_text(F.col("issue_date")).alias("P_1"),
-        clean_text(F.col("issue_place")).alias("P_1M"), clean_text(F.col("doc_number")).alias("P_2"),
+        F.col("issue_place").alias("P_1M"), F.col("doc_number").alias("P_2"),
         _date_text(F.col("sale_date")).alias("P_6"), *_totals(), adnotacje.alias("Adnotacje"),
         F.col("kind").alias("RodzajFaktury"),
-        F.when(has_corr, clean_text(F.col("reason"))).alias("PrzyczynaKorekty"),
+        F.when(has_corr, F.col("reason")).alias("PrzyczynaKorekty"),
         F.col("correction_type").alias("TypKorekty"),
         F.when(has_corr, F.struct(
             _date_text(F.col("original_date")).alias("DataWystFaKorygowanej"),
-            clean_text(F.col("original_number")).alias("NrFaKorygowanej"),
+            F.col("original_number").alias("NrFaKorygowanej"),
             F.col("original_registry_number").alias("NrKSeFFaKorygowanej"))).alias("DaneFaKorygowanej"),
         F.col("fp").alias("FP"), F.col("tp").alias("TP"), F.col("descriptions").alias("DodatkowyOpis"),
         F.col("advances").alias("NrFaZaliczkowej"), fa_lines.alias("FaWiersze"),
@@ -325,7 +337,7 @@ def _record_v1(j: DataFrame) -> Column:
                  F.when(F.col("paid"), _date_text(F.col("paid_on"))).alias("DataZaplaty"),
                  F.when(~F.col("paid"), F.col("terms")).alias("TerminyPlatnosci"),
                  F.col("method").alias("FormaPlatnosci"),
-                 opt(NrRBPL=F.col("account"), NazwaBanku=clean_text(F.col("bank_name"))).alias("RachunekBankowy"))
+                 opt(NrRBPL=F.col("account"), NazwaBanku=F.col("bank_name")).alias("RachunekBankowy"))
         .alias("Platnosc"),
         F.when(F.col("order_lines").isNotNull(), F.struct(
             F.col("order_count").alias("LiczbaWierszyZamowienia"),

@@ -24,7 +24,12 @@ def previous_value(df: DataFrame, keys: list[str], order: list[Column], value: s
     previous row depend on placement). NULL keys form their own group, as in
     a window partition.
     """
-    sliced = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_slice", F.spark_partition_id())
+    from invoiceflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    # Both uses below must see the same slices, so the numbered rows are written once.
+    sliced = (df.repartitionByRange(*[F.col(k) for k in keys], *order)
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
     inner = Window.partitionBy("_slice", *keys).orderBy(*order)
     whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = sliced.select(

@@ -97,7 +97,8 @@ def suppliers(accepted: DataFrame) -> DataFrame:
         return _first(F.flatten(found))
 
     v1_due = _first(_first(platnosc["TerminyPlatnosci"])["TerminPlatnosci"])
-    v2_due = _first(_first(platnosc["TerminPlatnosci"])["Termin"])
+    v2_due = _first(F.flatten(F.filter(F.transform(platnosc["TerminPlatnosci"], lambda x: x["Termin"]),
+                                       lambda a: a.isNotNull())))
     has_address = F.when(v == 1, pol.isNotNull()).otherwise(adres.isNotNull())
     empty = F.lit("")
     l1 = _first(adres["AdresL1"])

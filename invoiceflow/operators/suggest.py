@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from invoiceflow.operators.gtu import product_gtu
 
-MIN_WORD = 3
-
 
 def words(text: Column) -> Column:
-    """Distinct lower-case words of at least MIN_WORD letters or digits."""
+    """Distinct lower-case words of letters or digits."""
     parts = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.filter(parts, lambda w: F.length(w) >= MIN_WORD))
+    return F.array_distinct(F.filter(parts, lambda w: w != ""))
 
 
 def suggest_gtu_code(products: DataFrame, gtu_rules: DataFrame) -> DataFrame:
@@ -49,22 +47,16 @@ def suggest_gtu_code(products: DataFrame, gtu_rules: DataFrame) -> DataFrame:
 
 
 def suggest_product_mapping(delivery: DataFrame, suppliers: DataFrame, product_mappings: DataFrame,
-                            catalog: DataFrame, common_df: int = 1000) -> DataFrame:
+                            catalog: DataFrame) -> DataFrame:
     """For each unmatched (supplier, item, unit): the catalog product sharing the rarest words.
 
     Examples are the catalog names and the item names of existing mappings;
     each shared word adds log(products / products with the word); the highest
     score wins, then the lowest product id.
 
-    Joining items to products word by word would pair every item with every
-    product that holds a common word. Instead words are split at ``common_df``
-    products: rare words pair an item with at most that many products, whose
-    full score is then summed. A product sharing no rare word with an item
-    scores only by common words, and that score depends only on the two sets
-    of common words, so it is computed once per distinct item set against the
-    distinct product sets (lowest product id per set). The best of both parts
-    equals the best over all products: a product that shares a rare word
-    scores higher in the first part than in the second.
+    An item's scores depend only on its set of words, and a product's only on
+    its own. Each distinct item set is scored once against each distinct
+    product set that shares a word with it (lowest product id per set).
     """
     examples = (catalog.select("product_id", F.col("name").alias("text"))
                 .unionByName(product_mappings.join(catalog.select("product_id"), "product_id")
@@ -74,8 +66,7 @@ def suggest_product_mapping(delivery: DataFrame, suppliers: DataFrame, product_m
     n_products = catalog.agg(F.count("*").alias("n_products"))
     vocab = (word_product.groupBy("word").agg(F.count("*").alias("df"))
              .crossJoin(F.broadcast(n_products))
-             .select("word", F.log(F.col("n_products") / F.col("df")).alias("idf"),
-                     (F.col("df") > F.lit(common_df)).alias("common")))
+             .select("word", F.log(F.col("n_products") / F.col("df")).alias("idf")))
     items = (delivery.filter(F.col("is_matched") == F.lit(False))
              .join(suppliers.select("message_id", "tax_id"), "message_id")
              .groupBy("tax_id", F.lower("item_name").alias("item_name"), F.lower("item_unit").alias("item_unit"))
@@ -86,28 +77,15 @@ def suggest_product_mapping(delivery: DataFrame, suppliers: DataFrame, product_m
     # Scores are rounded so that equal sums added in another order still tie.
     score = F.round(F.sum("idf"), 9).alias("score")
 
-    # Products sharing a rare word: every shared word of the pair counts.
-    rare_pairs = (item_words.filter(~F.col("common")).select("item", "word")
-                  .join(word_product, "word").select("item", "product_id").distinct())
-    by_rare = (rare_pairs.join(item_words.select("item", "word", "idf"), "item")
-               .join(word_product, ["word", "product_id"], "left_semi")
-               .groupBy("item", "product_id").agg(score, F.count("*").alias("shared_words")))
-
-    # Products by their common words alone, once per distinct pair of word sets.
-    common_words = vocab.filter(F.col("common")).select("word", "idf")
-    item_sets = (item_words.filter(F.col("common")).groupBy("item")
-                 .agg(F.array_sort(F.collect_set("word")).alias("cset")))
-    product_sets = (word_product.join(common_words, "word").groupBy("product_id")
-                    .agg(F.array_sort(F.collect_set("word")).alias("pset"))
-                    .groupBy("pset").agg(F.min("product_id").alias("product_id")))
-    set_best = (item_sets.select("cset").distinct().select("cset", F.explode("cset").alias("word"))
-                .join(product_sets.select("product_id", F.explode("pset").alias("word")), "word")
-                .join(common_words, "word")
-                .groupBy("cset", "product_id").agg(score, F.count("*").alias("shared_words")))
-    by_common = item_sets.join(set_best, "cset").drop("cset")
-
-    best = by_rare.unionByName(by_common).groupBy("item").agg(
+    item_sets = item_words.groupBy("item").agg(F.array_sort(F.collect_set("word")).alias("item_set"))
+    product_sets = (word_product.groupBy("product_id").agg(F.array_sort(F.collect_set("word")).alias("product_set"))
+                    .groupBy("product_set").agg(F.min("product_id").alias("product_id")))
+    scored = (item_sets.select("item_set").distinct().select("item_set", F.explode("item_set").alias("word"))
+              .join(product_sets.select("product_id", F.explode("product_set").alias("word")), "word").join(vocab, "word")
+              .groupBy("item_set", "product_id").agg(score, F.count("*").alias("shared_words")))
+    best_of_set = scored.groupBy("item_set").agg(
         F.max(F.struct("score", F.lit(0) - F.col("product_id"), "product_id", "shared_words")).alias("b"))
+    best = item_sets.join(best_of_set, "item_set")
     names = catalog.select("product_id", F.col("name").alias("product_name"))
     return (best.select("item.*", F.col("b.product_id").alias("product_id"),
                         F.round(F.col("b.score"), 6).alias("score"), F.col("b.shared_words").alias("shared_words"))

@@ -112,85 +112,91 @@ def process_receipts(t: Tables, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/summary")
 
 
-# Registry: an upsert table keyed by doc_id, kept as numbered change sets.
-# Change set n holds only the rows that changed in upsert n; the current
-# table is, per doc_id, the row of the highest change set.
-REGISTRY_SCHEMA = "doc_id bigint, status string, registry_number string, accepted_at timestamp, change_set bigint"
+# Registry: an upsert table keyed by doc_id. Each writer adds change sets of its
+# own. The current row of a document is the best of all its rows: its own number,
+# else the earliest acceptance, else pending; the order of writing plays no part.
+REGISTRY_SCHEMA = ("doc_id bigint, status string, registry_number string, accepted_at timestamp, "
+                   "writer string, change_set bigint")
+BATCH_WRITER = "batch"
 
 
-def read_registry(spark, path: str, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
-    """Current registry: per doc_id the row of the highest change set (below ``before`` if given).
+def _standing() -> F.Column:
+    """Smaller for the better row (acceptances without a time last, then the lower number)."""
+    kind = F.when(F.col("status") == "existing", 0).when(F.col("status") == "accepted", 1).otherwise(2)
+    return F.struct(kind.alias("kind"), F.col("accepted_at").isNull().alias("late"), "accepted_at", "registry_number")
 
-    ``only`` (a frame with ``doc_id``) limits the result to those documents;
-    the change sets are filtered before they are grouped, so an upsert of a
-    few acceptances does not regroup the whole history (a small ``only`` is
-    broadcast by adaptive execution and the filter runs in the scan stage).
-    """
+
+def _registry_rows(spark, path: str) -> DataFrame | None:
+    """Every row of every change set; None when nothing was written yet."""
     try:
         raw = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
         raw.limit(1).count()
+        return raw
     except AnalysisException:
         return None
-    if before is not None:
-        raw = raw.filter(F.col("change_set") < before)
-    if only is not None:
-        raw = raw.join(only.select("doc_id").distinct(), "doc_id", "left_semi")
-    latest = raw.groupBy("doc_id").agg(F.max_by(F.struct("status", "registry_number", "accepted_at"),
-                                                "change_set").alias("r"))
-    return latest.select("doc_id", "r.status", "r.registry_number", "r.accepted_at")
 
 
-def _better(new_at: F.Column, new_no: F.Column, old_at: F.Column, old_no: F.Column) -> F.Column:
-    """True when the new acceptance is earlier (NULL times last, then the lower number)."""
-    return (F.when(old_at.isNull() & new_at.isNotNull(), F.lit(True))
-            .when(new_at.isNull() & old_at.isNotNull(), F.lit(False))
-            .when(new_at < old_at, F.lit(True))
-            .when(new_at > old_at, F.lit(False))
-            .otherwise(F.coalesce(new_no < old_no, F.lit(False))))
+def _current(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("doc_id").agg(F.min_by(F.struct("status", "registry_number", "accepted_at"), _standing()).alias("r"))
+    return best.select("doc_id", "r.*")
 
 
-def upsert_registry(t: Tables, path: str, accepted: DataFrame, change_set: int | None = None) -> DataFrame:
-    """Merge acceptances into the registry at ``path``; returns the rows written.
+def read_registry(spark, path: str, only: DataFrame | None = None) -> DataFrame | None:
+    """Current registry, for the documents in ``only`` (a frame with ``doc_id``) if given.
 
-    A document with its own registry number stays ``existing``; an accepted
-    row is replaced only by an earlier acceptance; merging the same
-    acceptances again writes nothing. The first upsert writes every document.
+    The change sets are filtered before they are grouped, so a lookup of a few
+    documents does not regroup the whole history.
     """
-    spark = t.spark
-    current = read_registry(spark, path, before=change_set, only=accepted)
-    if current is None:
-        rows = receipts.registry_state(t, accepted)
-        number = 0 if change_set is None else change_set
+    raw = _registry_rows(spark, path)
+    if raw is not None and only is not None:
+        raw = raw.join(only.select("doc_id").distinct(), "doc_id", "left_semi")
+    return raw if raw is None else _current(raw)
+
+
+def upsert_registry(t: Tables, path: str, accepted: DataFrame, writer: str = BATCH_WRITER,
+                    change_set: int | None = None) -> DataFrame:
+    """Merge documents and acceptances into the registry at ``path``; returns the rows written.
+
+    Written are documents new to the registry, documents that have gained a
+    number of their own, and acceptances better than the current row. Merging
+    the same again writes nothing. A change set written again by its writer
+    replaces itself.
+    """
+    state = receipts.registry_state(t, accepted)
+    raw = _registry_rows(t.spark, path)
+    number = change_set or 0
+    if raw is None:
+        rows = state
     else:
-        number = change_set if change_set is not None else (
-            spark.read.schema(REGISTRY_SCHEMA).parquet(path).agg(F.max("change_set")).first()[0] + 1)
-        cur = current.alias("c")
-        new = accepted.select("doc_id", F.col("registry_number").alias("n_no"), F.col("accepted_at").alias("n_at"))
-        j = new.join(cur, "doc_id")
-        take = (F.col("status") == "pending") | (
-            (F.col("status") == "accepted") & _better(F.col("n_at"), F.col("n_no"), F.col("accepted_at"),
-                                                      F.col("registry_number")))
-        rows = j.filter(take).select("doc_id", F.lit("accepted").alias("status"),
-                                     F.col("n_no").alias("registry_number"), F.col("n_at").alias("accepted_at"))
-    (rows.withColumn("change_set", F.lit(number).cast("bigint"))
+        if change_set is None:
+            number = (raw.where(F.col("writer") == writer).agg(F.max("change_set")).first()[0] or 0) + 1
+        others = raw.where((F.col("writer") != writer) | (F.col("change_set") != number))
+        known = others.select("doc_id").distinct()
+        numbered = others.where("status = 'existing'").select("doc_id").distinct()
+        taken = state.where("status = 'accepted'")
+        before = _current(others.join(taken.select("doc_id"), "doc_id", "left_semi")).select("doc_id", _standing().alias("before"))
+        rows = (state.where("status = 'pending'").join(known, "doc_id", "left_anti")
+                .unionByName(state.where("status = 'existing'").join(numbered, "doc_id", "left_anti"))
+                .unionByName(taken.withColumn("now", _standing()).join(before, "doc_id", "left")
+                             .where("before is null or now < before").drop("now", "before")))
+    (rows.withColumns({"writer": F.lit(writer), "change_set": F.lit(number).cast("bigint")})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("change_set").parquet(path))
+     .partitionBy("writer", "change_set").parquet(path))
     return rows
 
 
 def compact_registry(spark, path: str, out_path: str) -> DataFrame:
     """Write the current registry at ``path`` as a single change set at ``out_path``.
 
-    The compacted table keeps the highest change-set number, so later upserts
-    continue the numbering; reading it groups one row per document instead of
-    the whole history. ``path`` is left as it is. Returns the compacted table.
+    Reading the compacted table groups one row per document instead of the
+    whole history, and later upserts continue from it. ``path`` is left as it
+    is. Returns the compacted table.
     """
     current = read_registry(spark, path)
     if current is None:
         raise ValueError(f"no registry at {path}")
-    top = spark.read.schema(REGISTRY_SCHEMA).parquet(path).agg(F.max("change_set")).first()[0]
-    (current.withColumn("change_set", F.lit(top).cast("bigint"))
-     .write.mode("overwrite").partitionBy("change_set").parquet(out_path))
+    (current.withColumns({"writer": F.lit("compacted"), "change_set": F.lit(0).cast("bigint")})
+     .write.mode("overwrite").partitionBy("writer", "change_set").parquet(out_path))
     return read_registry(spark, out_path)
 
 

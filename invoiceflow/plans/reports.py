@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from invoiceflow.functions.xml import default_namespace
 from invoiceflow.operators import (analytics, gtu, identity, lines, matching, notes, parties, payments,
                                    receipts, render, shred, suggest, vat)
 from invoiceflow.operators import documents as docs
@@ -214,7 +215,7 @@ def unwrap_invoice_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 def detect_invoice_version(spark: SparkSession, path: str) -> DataFrame:
     p = payloads.unwrap_invoice_payloads(_t(spark, path).messages)
-    ns = payloads.root_namespace(F.col("xml"))
+    ns = default_namespace(F.col("xml"))
     return p.select("message_id", ns.alias("namespace"), payloads.form_version(ns).alias("version"))
 
 

@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from invoiceflow.functions.xml import ends_with_root, root_name_and_namespace, root_onwards
+
 INVOICE_BODY = "InvoiceBody"
 NS_V1 = "http://crd.gov.pl/wzor/2021/11/29/11089/"
 NS_V2 = "http://crd.gov.pl/wzor/2023/06/29/12648/"
 MARK_V1 = "2021/11/29/11089"
 MARK_V2 = "2023/06/29/12648"
 
-XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
+XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
 ENVELOPE_SCHEMA = "response STRING, _corrupt_record STRING"
@@ -38,21 +40,12 @@ INVOICE_SCHEMA = (
 )
 
 _DECLARATION = r"^<\?xml[^>]*\?>\s*"
-_ROOT_TAG = r"^\s*<([A-Za-z_][^\s/>]*)([^>]*)>"
-_XMLNS = r"""\sxmlns\s*=\s*["']([^"']*)["']"""
 
 
 def strip_declaration(text: Column) -> Column:
     return F.regexp_replace(text, _DECLARATION, "")
 
 
-def root_namespace(xml: Column) -> Column:
-    """Default namespace declared on the root start tag, read from the text."""
-    attrs = F.regexp_extract(xml, _ROOT_TAG, 2)
-    ns = F.regexp_extract(attrs, _XMLNS, 1)
-    return F.when(xml.rlike(_ROOT_TAG) & attrs.rlike(_XMLNS) & (ns != ""), ns)
-
-
 def form_version(namespace: Column) -> Column:
     return (F.when(namespace.contains(MARK_V1), F.lit(1))
             .when(namespace.contains(MARK_V2), F.lit(2)))
@@ -70,8 +63,8 @@ def unwrap_invoice_payloads(messages: DataFrame) -> DataFrame:
 
 def parse_invoices(payloads: DataFrame) -> DataFrame:
     """Adds namespace, version and the parsed document ``doc`` (NULL fields when malformed)."""
-    doc = F.from_xml(F.col("xml"), INVOICE_SCHEMA, XML_OPTIONS)
-    ns = root_namespace(F.col("xml"))
+    doc = F.when(ends_with_root(F.col("xml")), F.from_xml(root_onwards(F.col("xml")), INVOICE_SCHEMA, XML_OPTIONS))
+    _, ns = root_name_and_namespace(F.col("xml"))
     # explode(array(...)) keeps one parse per row even when several fields are read.
     return (payloads.select("*", ns.alias("namespace"))
             .select("*", form_version(F.col("namespace")).alias("version"),

@@ -4,6 +4,8 @@ stops (``availableNow``); run it again on the same checkpoint to resume."""
 
 from __future__ import annotations
 
+import hashlib
+
 import datetime as dt
 
 from pyspark import StorageLevel
@@ -85,14 +87,16 @@ def receipt_stream_result(spark: SparkSession, sink_dir: str) -> tuple[DataFrame
 
 
 def run_registry_stream(t: Tables, source_dir: str, registry_dir: str, checkpoint_dir: str) -> None:
-    """Upsert acceptances into the registry as receipts arrive (change set = batch id + 1)."""
+    """Upsert acceptances into the registry as receipts arrive (each checkpoint is a writer of its own, with a change set per batch)."""
     if jobs.read_registry(t.spark, registry_dir) is None:
         empty = t.spark.createDataFrame([], "doc_id bigint, registry_number string, accepted_at timestamp")
-        jobs.upsert_registry(t, registry_dir, empty, change_set=0)
+        jobs.upsert_registry(t, registry_dir, empty)
+
+    writer = f"stream-{hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]}"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = receipts.receipt_rows(parse_receipts(decode_receipts(df)))
-        jobs.upsert_registry(t, registry_dir, receipts.mark_accepted(t, rows), change_set=batch_id + 1)
+        jobs.upsert_registry(t, registry_dir, receipts.mark_accepted(t, rows), writer=writer, change_set=batch_id)
 
     q = (file_stream(t.spark, source_dir, SCHEMAS["receipts"]).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -25,6 +25,6 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.drop("batch_id")
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))

@@ -15,7 +15,7 @@ from invoiceflow.sources.tables import Tables
 
 
 def _words(text):
-    return {w for w in re.split(r"[^\w]+|_", text.lower()) if len(w) >= 3}
+    return {w for w in re.split(r"[^\w]+|_", text.lower()) if w}
 
 
 def test_gtu_suggestion_matches_direct_scoring(spark, data_root):
@@ -85,12 +85,9 @@ def test_product_mapping_matches_direct_scoring(spark, data_root):
                                F.lower("item_unit").alias("item_unit")).collect())}
     want = _direct_mapping(items, examples, len(ids))
     assert want, "the test tables should leave some items unmatched"
-    # A low split point sends most words down the common-word path as well.
-    for common_df in (1, 3, 1000):
-        got = {(r.tax_id, r.item_name, r.item_unit): (r.product_id, r.score, r.shared_words)
-               for r in suggest.suggest_product_mapping(lines, sup, t.product_mappings, catalog,
-                                                        common_df=common_df).collect()}
-        assert set(got) == set(want)
-        for key, (pid, score, shared) in want.items():
-            assert got[key][0] == pid, (common_df, key, got[key], want[key])
-            assert abs(got[key][1] - score) < 1e-5 and got[key][2] == shared
+    got = {(r.tax_id, r.item_name, r.item_unit): (r.product_id, r.score, r.shared_words)
+           for r in suggest.suggest_product_mapping(lines, sup, t.product_mappings, catalog).collect()}
+    assert set(got) == set(want)
+    for key, (pid, score, shared) in want.items():
+        assert got[key][0] == pid, (key, got[key], want[key])
+        assert abs(got[key][1] - score) < 1e-5 and got[key][2] == shared
