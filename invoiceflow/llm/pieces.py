@@ -29,6 +29,8 @@ SPACE = "▁"
 #: Spaces stay with the word after them: no piece of the model joins a word to what follows it.
 SEGMENT = re.compile(" *[^ ]+| +")
 NONE = np.iinfo(np.int32).max
+#: Text encoded at once and words remembered bound a worker's memory; they don't change the ids.
+SLICE_BYTES, WORDS_KEPT = 512 << 10, 100_000
 
 
 class PieceModel:
@@ -139,14 +141,14 @@ class PieceModel:
 @lru_cache(maxsize=2)
 def _loaded(model: bytes) -> tuple[PieceModel, WordIds]:
     pieces = PieceModel(model)
-    return pieces, WordIds(pieces.encode_words)
+    return pieces, WordIds(pieces.encode_words, limit=WORDS_KEPT)
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, ids): the piece ids of each whole text, with the end id last."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = _loaded(model)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", SLICE_BYTES):
             texts = [t.replace(SPACE, " ") if t else "" for t in batch.column(1).to_pylist()]
             ids = known.lists([SEGMENT.findall(" " + t) if t else [] for t in texts], pieces.end)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
