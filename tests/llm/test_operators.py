@@ -204,10 +204,30 @@ def test_license_notices(docs, none):
     found = licenses.find_notices(docs).collect()
     assert [(r.doc_id, r.license) for r in found] == [(IDS[-1], "all-rights-reserved")]
     assert licenses.find_notices(none).isEmpty()
-    finder = licenses.NoticeFinder(licenses.NOTICES)
+    finder = licenses.NoticeFinder(licenses.known_notices())
     assert len(finder.seeds) >= licenses.bands(0.5)
 
 
+def test_usual_license_wordings(spark):
+    """Each license by a short notice, a file header or its text, within other words."""
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    wordings = {
+        "Licensed under the MIT License": "mit", "This project is MIT licensed.": "mit", "Licensed under the Apache License 2.0": "apache-2.0",
+        "available under the terms of the Apache License": "apache", "distributed under the GPL": "gpl", "released under GPLv3": "gpl-3.0",
+        "licensed under the GNU General Public License, version 2": "gpl-2.0", gnu.format("", 2): "gpl-2.0", gnu.format("", 3): "gpl-3.0",
+        gnu.format("Lesser ", "2.1"): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3.0", "Published under CC0 1.0": "cc0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0", "under the ISC license": "isc",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "bsd",
+        licenses.known_notices()["gpl-2.0"][-1]: "gpl-2.0", licenses.known_notices()["mit"][-1]: "mit",
+        "He studied under MIT professors and got a driving license": None,
+    }
+    rows = [(i, f"{_prose(i, 40)} {text} {_prose(-i, 40)}") for i, text in enumerate(wordings)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, x) for i, x in enumerate(wordings.values()) if x]
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs, none):
     folder = os.path.join(data_root, "sf0.01")
     table = spark.read.parquet(f"{folder}/documents.parquet")
