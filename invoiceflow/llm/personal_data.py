@@ -2,7 +2,7 @@
 
 Email and IP addresses, card and phone numbers are found by their form and
 checked (range, Luhn digit, number of digits). They are the seeds: the two
-words before them are patterns. Any other word with many digits is a possible
+words before them are patterns. Any other long word with a digit is a possible
 identifier. Patterns and values form a graph; a pattern scores by the share of
 its values that are known or trusted, a value by its patterns, in turns.
 Values in patterns that score high enough, with enough different values, are
@@ -29,15 +29,17 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*FORMS, "id"]
-#: A word of at least eight letters and digits, with a digit among or after its first letters.
-POSSIBLE = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]{7,}+"
+#: A word of at least eight letters and digits, one digit among them, with single hyphens within.
+POSSIBLE = (r"(?<![A-Za-z0-9])(?<![A-Za-z0-9]-)(?=[A-Za-z]*+(?:-[A-Za-z]++)*+-?[0-9])"
+            r"[A-Za-z0-9](?:-?[A-Za-z0-9]){7,}+")
 TURNS, TRUST, VALUES = 3, 0.9, 20
 
 
 def _matches(text: Column, form: str) -> Column:
     """Start, end, value and preceding text of each match, in order.
 
-    The texts between matches have all that is needed to place them.
+    The texts between matches have all that is needed to place them. In the
+    preceding text ``#`` stands for earlier matches, so that lists have common patterns.
     """
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     between = F.split(text, form, -1)
@@ -45,9 +47,11 @@ def _matches(text: Column, form: str) -> Column:
 
     def add(done: Column, value: Column) -> Column:
         gap = F.get(between, F.size(done))
-        start = F.coalesce(F.element_at(F.when(F.size(done) > 0, done), -1)["end"], F.lit(0)) + F.length(gap)
+        last = F.element_at(F.when(F.size(done) > 0, done), -1)
+        start = F.coalesce(last["end"], F.lit(0)) + F.length(gap)
+        before = F.concat(F.coalesce(F.concat(last["before"], F.lit("#")), F.lit("")), gap)
         return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                                               F.right(gap, F.lit(60)).alias("before"))))
+                                               F.right(before, F.lit(60)).alias("before"))))
 
     return F.when(F.size(found) > 0, F.aggregate(found, empty, add)).otherwise(empty)
 

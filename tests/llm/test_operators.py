@@ -200,6 +200,16 @@ def test_context_finds_unseen_identifiers(spark):
     assert found[999] == 1 and found[1000] == 0
 
 
+def test_identifiers_with_letters_hyphens_and_in_lists(spark):
+    """Made-up mails and identifiers: the second of two has the first among the words before it."""
+    rows = [(i, f"please write to u{i}@mail.example, v{i}@mail.example now") for i in range(300)]
+    texts = ["AB1234567", "AB123456C", "123-45-6789", "AB1234567, 123-45-6789", "well-known-word", "A1-B2"]
+    rows += [(1000 + i, f"please write to {t} now") for i, t in enumerate(texts)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()
+    assert {r.doc_id - 1000: [(s.start - 16, s.end - 16) for s in r.spans] for r in found} == {
+        0: [(0, 9)], 1: [(0, 9)], 2: [(0, 11)], 3: [(0, 9), (11, 22)], 4: [], 5: []}
+
+
 def test_license_notices(docs, none):
     found = licenses.find_notices(docs).collect()
     assert [(r.doc_id, r.license) for r in found] == [(IDS[-1], "all-rights-reserved")]
