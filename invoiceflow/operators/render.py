@@ -104,7 +104,8 @@ def export_rejects(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     return j.select("doc_id", "source", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataFrame | None = None) -> DataFrame:
+def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataFrame | None = None,
+                  cash_accounting: bool = False, standing_footer: str | None = None) -> DataFrame:
     """One nested record per exportable document, ready for :func:`render_invoices`.
 
     ``ids`` (a frame with ``doc_id``) limits the export to those documents,
@@ -136,7 +137,7 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     addr = parties.buyer_address(t).filter(F.col("version") == v).drop("version")
     addr = addr.select("doc_id", *[F.col(c).alias(f"a_{c}") for c in addr.columns if c != "doc_id"])
     buckets = vat.vat_buckets(vat.settled_rate_rows(t)).drop("source")
-    notes_tax = identity.tax_annotations(t, versions=(v,)).drop("version", "source")
+    notes_tax = identity.tax_annotations(t, cash_accounting, versions=(v,)).drop("version", "source")
     margin = notes.margin_scheme(t.doc_notes).drop("margin_id")
     corr = docs.correction_details(t, versions=(v,)).drop("version")
     marks = parties.transaction_markers(t)
@@ -171,7 +172,7 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
                                F.struct(F.col("amount").alias("Kwota"), F.col("reason").alias("Powod")),
                                "deductions")
                   .join(ded.groupBy("doc_id").agg(F.first("deductions_total").alias("deductions_total")), "doc_id"))
-    terms = payments.payment_terms(t).filter(F.col("due_date").isNotNull())
+    terms = payments.payment_terms(t).filter(F.coalesce(F.col("due_date").cast("string"), F.col("form_name")).isNotNull())
     term_el = (F.struct(_date_text(F.col("due_date")).alias("TerminPlatnosci"),
                         F.col("form_name").alias("TerminPlatnosciOpis")) if v == 1 else
                F.struct(_date_text(F.col("due_date")).alias("Termin"),
@@ -186,7 +187,7 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     order_list = (_sorted_list(orders, "doc_id", ["line_no"], order_el, "order_lines")
                   .join(orders.groupBy("doc_id").agg(F.first("order_value").alias("order_value"),
                                                      F.first("line_count").alias("order_count")), "doc_id"))
-    footers = _sorted_list(parties.footer_lines(t.companies), "till_id", ["position"],
+    footers = _sorted_list(parties.footer_lines(t.companies, standing_footer), "till_id", ["position"],
                            F.struct(F.col("text").alias("StopkaFaktury")), "footers")
     control = vat.line_control_totals(t).select("doc_id", F.col("line_count").alias("ctl_count"),
                                                 F.col("lines_value").alias("ctl_value"))
@@ -281,7 +282,7 @@ def _record_v2(j: DataFrame) -> Column:
         _settlement().alias("Rozliczenie"),
         F.struct(F.when(F.col("paid"), F.lit(1)).alias("Zaplacono"),
                  F.when(F.col("paid"), _date_text(F.col("paid_on"))).alias("DataZaplaty"),
-                 F.when(~F.col("paid"), F.col("terms")).alias("TerminPlatnosci"),
+                 F.col("terms").alias("TerminPlatnosci"),
                  F.col("method").alias("FormaPlatnosci"), F.col("other_flag").alias("PlatnoscInna"),
                  F.col("other_name").alias("OpisPlatnosci"),
                  opt(NrRB=F.col("account"), NazwaBanku=F.col("bank_name")).alias("RachunekBankowy"))
@@ -335,7 +336,7 @@ def _record_v1(j: DataFrame) -> Column:
         _settlement().alias("Rozliczenie"),
         F.struct(F.when(F.col("paid"), F.lit(1)).alias("Zaplacono"),
                  F.when(F.col("paid"), _date_text(F.col("paid_on"))).alias("DataZaplaty"),
-                 F.when(~F.col("paid"), F.col("terms")).alias("TerminyPlatnosci"),
+                 F.col("terms").alias("TerminyPlatnosci"),
                  F.col("method").alias("FormaPlatnosci"),
                  opt(NrRBPL=F.col("account"), NazwaBanku=F.col("bank_name")).alias("RachunekBankowy"))
         .alias("Platnosc"),

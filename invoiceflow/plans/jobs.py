@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from invoiceflow.operators import documents as docs
 from invoiceflow.operators import lines as printed
-from invoiceflow.operators import matching, receipts, render, shred
+from invoiceflow.operators import matching, receipts, render, settings, shred
 from invoiceflow.sources.payloads import parse_invoices
 from invoiceflow.sources.receipts import decode_receipts, parse_receipts
 from invoiceflow.sources.tables import Tables
@@ -25,7 +25,8 @@ from invoiceflow.sources.tables import Tables
 INVOICE_OUTPUT_SCHEMA = "doc_id bigint, source string, kind string, xml string, issue_month date"
 
 
-def export_invoices(t: Tables, out_dir: str, version: int = 2, ids: DataFrame | None = None) -> DataFrame:
+def export_invoices(t: Tables, out_dir: str, version: int = 2, ids: DataFrame | None = None,
+                    cash_accounting: bool = False, standing_footer: str | None = None) -> DataFrame:
     """Every document (or every document in ``ids``) to one invoice XML of the
     given form version, plus rejects.
 
@@ -37,7 +38,8 @@ def export_invoices(t: Tables, out_dir: str, version: int = 2, ids: DataFrame |
         raise ValueError(f"unknown form version {version}")
     spark = t.spark
     rejects = render.export_rejects(t, ids)
-    rendered = render.render_invoices(render.nest_invoices(t, version, ids=ids))
+    rendered = render.render_invoices(render.nest_invoices(
+        t, version, ids=ids, cash_accounting=cash_accounting, standing_footer=standing_footer))
     (rendered.write.mode("overwrite").partitionBy("issue_month")
      .parquet(f"{out_dir}/invoices"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
@@ -54,6 +56,27 @@ def export_invoices(t: Tables, out_dir: str, version: int = 2, ids: DataFrame |
     return back.select("doc_id", "source", "issue_month", "kind", "xml")
 
 
+def export_from_settings(t: Tables, out_dir: str) -> DataFrame:
+    """Both form versions of every document that the location code routes to its
+    own source, with cash accounting and the standing footer of the settings table.
+
+    Beside each XML stand its cash-accounting code and its numbers of footers and payment terms.
+    """
+    chosen = settings.resolve_settings(t.settings).first()
+    ids = docs.route_documents(t, chosen.location_code).where("found").select("doc_id")
+
+    def count(tag: str) -> Column:
+        return F.size(F.split("xml", f"<{tag}>")) - 1
+
+    parts = []
+    for version, term in ((1, "TerminyPlatnosci"), (2, "TerminPlatnosci")):
+        written = export_invoices(t, f"{out_dir}/v{version}", version, ids, chosen.cash_accounting == 1, chosen.standing_footer)
+        parts.append(written.select(
+            "doc_id", "source", F.lit(version).alias("version"), F.regexp_extract("xml", "<P_16>([12])</P_16>", 1).cast("int").alias("p_16"),
+            count("StopkaFaktury").alias("footers"), count(term).alias("terms"), "xml"))
+    return parts[0].unionByName(parts[1])
+
+
 def roundtrip_check(t: Tables, exported: DataFrame) -> DataFrame:
     """Read exported v2 XML back with the import readers and compare lines and values."""
     payloads = exported.select(F.col("doc_id").alias("message_id"), "xml")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from invoiceflow.functions.xml import default_namespace
 from invoiceflow.operators import (analytics, gtu, identity, lines, matching, notes, parties, payments,
-                                   receipts, render, shred, suggest, vat)
+                                   receipts, render, settings, shred, suggest, vat)
 from invoiceflow.operators import documents as docs
 from invoiceflow.sources import payloads
 from invoiceflow.sources.receipts import decode_receipts as _decode_receipts
@@ -386,16 +386,7 @@ def export_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_settings(spark: SparkSession, path: str) -> DataFrame:
-    """Settings used by the export: location code, cash accounting and the standing footer.
-
-    The tables carry no settings store, so the defaults apply, one row per
-    company that issues documents.
-    """
-    t = _t(spark, path)
-    companies = parties.till_companies(t.companies).select("company_id").distinct()
-    return companies.select(
-        "company_id", F.lit(docs.DEFAULT_LOCATION_CODE).alias("location_code"),
-        F.lit(2).alias("cash_accounting"), F.lit(None).cast("string").alias("standing_footer"))
+    return settings.resolve_settings(_t(spark, path).settings)
 
 
 # Suggestions
