@@ -17,6 +17,10 @@ repeats. Two steps keep the collection small and spread it over the cluster:
   where that symbol is the same. Spark sorts them by it, through its shuffle
   files, and each task reads them in sequence.
 
+Strings around an anchor with more than ``PART`` places are dealt out in parts.
+Each part finds its own repeats and sends on one row for each distinct window;
+windows that several parts send on are repeats as well.
+
 Texts that occur more than once are settled before this: all of their windows
 are repeated, and one copy of each text takes part. An empty table gives an
 empty result, and repeated ids are handled row by row.
@@ -25,6 +29,7 @@ empty result, and repeated ids are handled row by row.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,7 +40,7 @@ from pyspark.sql import functions as F
 from invoiceflow.llm.batches import BASE, mix, powers, sliding_min, small_batches, utf8_bytes
 from invoiceflow.llm.components import bounded, written
 
-LENGTH, GRAM, BLOCK = 400, 64, 64
+LENGTH, GRAM, BLOCK, PART = 400, 64, 64, 2000
 EDGE = BLOCK - 1
 #: Stands for the missing symbols beyond the ends of a text; equal to nothing.
 NOTHING = 256
@@ -54,15 +59,15 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return first, np.append(first[1:], len(at)) - 1, at[first], hashes[at[first]]
 
 
-def repeated_windows(core: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which of its BLOCK windows each string shares with another one, as booleans.
+def repeated_windows(core: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of its BLOCK windows each string shares with another one, and which it is the first to have, as booleans.
 
     ``core`` numbers the bytes common to all windows of a string; ``left`` and
     ``right`` hold the EDGE symbols before and after them.
     """
     m = len(core)
     order, common = np.arange(m), np.zeros(m + 1, np.int64)  # common[i]: prefix shared by neighbours i - 1 and i
-    found = np.zeros((m, BLOCK), dtype=bool)
+    found, first = np.zeros((m, BLOCK), dtype=bool), np.zeros((m, BLOCK), dtype=bool)
 
     def insert(symbols: np.ndarray, length: int) -> None:
         """Put a symbol of some length in front of every string."""
@@ -82,9 +87,10 @@ def repeated_windows(core: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     insert(core + NOTHING + 1, LENGTH - EDGE)
     for i in range(EDGE, -1, -1):
         found[order, i] = np.maximum(common[:-1], common[1:]) >= LENGTH
+        first[order, i] = common[:-1] < LENGTH
         if i:
             insert(left[:, i - 1], 1)
-    return found
+    return found, first
 
 
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,18 +109,44 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for key, text, runs in zip(*[batch.column(c).to_pylist() for c in ("digest", "text", "runs")], strict=True):
             text = text.encode()
-            starts = {r["at"] - q * BLOCK - EDGE for r in runs
+            starts = {(r["at"] - q * BLOCK - EDGE, r["parts"]) for r in runs
                       for q in range((r["at"] - r["last"]) // BLOCK, (r["at"] - r["first"]) // BLOCK + 1)}
-            rows.extend((hashlib.blake2b(text[s + EDGE:s + LENGTH], digest_size=16).digest(), text[max(s, 0):s + EDGE],
-                         text[s + LENGTH:s + LENGTH + EDGE], key, s) for s in starts)
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.binary()) for c in columns[:4]], pa.array(columns[4], pa.int64())],
-                                         names=["core", "before", "after", "digest", "start"])
+            for s, parts in starts:
+                core, whole = hashlib.blake2b(text[s + EDGE:s + LENGTH], digest_size=16).digest(), None
+                if parts > 1:
+                    whole = core + parts.to_bytes(8)
+                    part = zlib.crc32(key + s.to_bytes(8, signed=True)) % parts
+                    core = hashlib.blake2b(whole + part.to_bytes(8), digest_size=16).digest()
+                rows.append((core, text[max(s, 0):s + EDGE], text[s + LENGTH:s + LENGTH + EDGE], key, whole, s))
+        columns = list(zip(*rows, strict=True)) or [()] * 6
+        yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.binary()) for c in columns[:5]], pa.array(columns[5], pa.int64())],
+                                         names=["core", "before", "after", "digest", "whole", "start"])
+
+
+def _sent_on(table: pa.Table, found: np.ndarray, first: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """One row for each distinct window of strings dealt out in parts; with its place unless it is known as a repeat."""
+    dealt = np.asarray(table["whole"].combine_chunks().is_valid())
+    inside = np.ones_like(first)  # the window ends within its text
+    inside[:, :EDGE] &= left != NOTHING
+    inside[:, 1:] &= right != NOTHING
+    rows, windows = np.nonzero(first & inside & dealt[:, None])
+    whole, digest, start = (table[c].to_pylist() if len(rows) else [] for c in ("whole", "digest", "start"))
+    both = np.concatenate([left, right], axis=1).astype(np.uint8)
+    names = [hashlib.blake2b(whole[r] + bytes([w]) + both[r, w:w + EDGE].tobytes(), digest_size=16).digest()
+             for r, w in zip(rows.tolist(), windows.tolist(), strict=True)]
+    known = found[rows, windows].tolist()
+    return pa.RecordBatch.from_arrays(
+        [pa.array([None if k else digest[r] for r, k in zip(rows.tolist(), known, strict=True)], pa.binary()),
+         pa.array([[start[r] + w] for r, w in zip(rows.tolist(), windows.tolist(), strict=True)], pa.list_(pa.int64())),
+         pa.array(names, pa.binary())], names=["digest", "starts", "window"])
 
 
 def _shared(batches: Iterable[pa.RecordBatch], at_once: int = 100_000) -> Iterator[pa.RecordBatch]:
-    """Starts of repeated windows in strings sorted by their core; strings of one core are taken together."""
-    def solve(table: pa.Table) -> pa.RecordBatch:
+    """Starts of repeated windows in strings sorted by their core, and the windows to compare with other parts.
+
+    Strings of one core are taken together.
+    """
+    def solve(table: pa.Table) -> Iterator[pa.RecordBatch]:
         m = table.num_rows
         names = np.frombuffer(b"".join(table["core"].to_pylist()), np.uint64).reshape(-1, 2)
         core = np.cumsum(np.concatenate([[False], (names[1:] != names[:-1]).any(axis=1)]))
@@ -124,12 +156,16 @@ def _shared(batches: Iterable[pa.RecordBatch], at_once: int = 100_000) -> Iterat
             size = np.diff(offsets)
             row = np.repeat(np.arange(m), size)
             into[row, np.arange(len(raw)) - offsets[row] + (EDGE - size[row] if at_end else 0)] = raw
-        found = repeated_windows(core, left, right)
+        found, first = repeated_windows(core, left, right)
         row, window = np.nonzero(found)
         starts = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(m + 1)).astype(np.int32)),
                                           pa.array(np.array(table["start"])[row] + window))
         some = pa.array(found.any(axis=1))
-        return pa.RecordBatch.from_arrays([table["digest"].combine_chunks().filter(some), starts.filter(some)], names=["digest", "starts"])
+        digest = table["digest"].combine_chunks().filter(some)
+        yield pa.RecordBatch.from_arrays([digest, starts.filter(some), pa.nulls(len(digest), pa.binary())], names=["digest", "starts", "window"])
+        for i in range(0, m, PART):
+            part = slice(i, i + PART)
+            yield _sent_on(table.slice(i, PART), found[part], first[part], left[part], right[part])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -141,10 +177,10 @@ def _shared(batches: Iterable[pa.RecordBatch], at_once: int = 100_000) -> Iterat
             while cut and table["core"][cut - 1] == last:
                 cut -= 1
             if cut:
-                yield solve(table.slice(0, cut))
+                yield from solve(table.slice(0, cut))
                 held = table.slice(cut).to_batches()
     if sum(b.num_rows for b in held):
-        yield solve(pa.Table.from_batches(held))
+        yield from solve(pa.Table.from_batches(held))
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +207,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["digest", "kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part: int = PART) -> DataFrame:
     """Every row's id with n_bytes, spans (start and end of each removed run, in turn) and kept_sha256 of the bytes that stay."""
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     kind = rows.schema["_id"].dataType.simpleString()
@@ -181,12 +217,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = written(hashed.where(F.col("n_bytes") >= LENGTH).groupBy("digest").agg(F.first("text").alias("text")), "repeat_texts")
 
     found = texts.mapInArrow(_anchor_rows, "digest binary, anchor long, first long, last long, at long")
-    twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = found.join(twice, "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "last", "at")).alias("runs"))  # of one text
+    twice = found.groupBy("anchor").count().where("count > 1").select("anchor", F.ceil(F.col("count") / part).alias("parts"))
+    runs = found.join(twice, "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "last", "at", "parts")).alias("runs"))  # of one text
     runs = written(runs, "repeat_runs")
     some = written(texts.join(bounded(runs.select("digest")), "digest", "left_semi").join(runs, "digest"), "repeat_texts")
-    strings = some.mapInArrow(_blocks, "core binary, before binary, after binary, digest binary, start long")
-    shared = (strings.repartition("core").sortWithinPartitions("core").mapInArrow(_shared, "digest binary, starts array<long>")
+    strings = some.mapInArrow(_blocks, "core binary, before binary, after binary, digest binary, whole binary, start long")
+    marked = written(strings.repartition("core").sortWithinPartitions("core")
+                     .mapInArrow(_shared, "digest binary, starts array<long>, window binary"), "repeat_marks")
+    across = (marked.where("window is not null").groupBy("window").agg(F.collect_list(F.struct("digest", "starts")).alias("at"))  # one of each part
+              .where(F.size("at") > 1).select(F.explode("at").alias("at")).select("at.*").where("digest is not null"))
+    shared = (marked.where("window is null").select("digest", "starts").unionByName(across)
               .groupBy("digest").agg(F.collect_list("starts").alias("starts")))
     cut = (some.select("digest", "text").join(shared, "digest").mapInArrow(_cut, "digest binary, kept binary, spans array<long>")
            .select("digest", "spans", F.sha2("kept", 256).alias("kept_sha256")))

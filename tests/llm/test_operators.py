@@ -106,8 +106,9 @@ def test_repeated_passages(docs, none):
             if seen[t[k:k + 400]] > 1:
                 gone[k:k + 400] = True
         want[i, len(t), int(gone.sum()), hashlib.sha256(np.frombuffer(t, np.uint8)[~gone].tobytes()).hexdigest()] += 1
-    found = repeats.remove_repeats(docs).collect()
-    assert Counter((r.doc_id, r.n_bytes, sum(r.spans[1::2]) - sum(r.spans[::2]), r.kept_sha256) for r in found) == want
+    for part in (repeats.PART, 1):  # strings of one passage together, and dealt out
+        found = repeats.remove_repeats(docs, part=part).collect()
+        assert Counter((r.doc_id, r.n_bytes, sum(r.spans[1::2]) - sum(r.spans[::2]), r.kept_sha256) for r in found) == want
     assert repeats.remove_repeats(none).isEmpty()
 
 
