@@ -55,24 +55,33 @@ def utf8_bytes(values: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(values), dtype=np.uint8), offsets
 
 
-def hash_words(texts: list[bytes | None], word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts, and each text's offsets into them.
+def word_spans(texts: list[bytes | None], word_byte: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, each word's start and stop in them, and each text's offsets into the words.
 
     A word is a longest run of bytes marked in ``word_byte`` (256 booleans),
-    after lower-casing A-Z; words never cross texts.
+    after lower-casing A-Z unless ``lower`` is off; words never cross texts.
     """
     between = bytes([int(np.argmin(word_byte))])  # keeps the words of neighbouring texts apart
     raw, bounds = utf8_bytes([(t or b"") + between for t in texts])
-    raw = ASCII_LOWER[raw]
+    raw = ASCII_LOWER[raw] if lower else raw
     inside = word_byte[raw]
     edge = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).view(np.int8)))
-    start, stop = edge[::2], edge[1::2]
+    return raw, edge[::2], edge[1::2], np.searchsorted(edge[::2], bounds).astype(np.int64)
+
+
+def hash_spans(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its stop."""
     up = powers(len(raw))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:-1])])
     # Multiplying by the complementary power makes the hash independent of the position.
     inverse = powers(len(raw), pow(BASE, -1, 1 << 64))
-    hashes = mix((total[stop] - total[start]) * inverse[start] + (stop - start).astype(np.uint64))
-    return hashes, np.searchsorted(start, bounds).astype(np.int64)
+    return mix((total[stop] - total[start]) * inverse[start] + (stop - start).astype(np.uint64))
+
+
+def hash_words(texts: list[bytes | None], word_byte: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, and each text's offsets into them; words as in :func:`word_spans`."""
+    raw, start, stop, offsets = word_spans(texts, word_byte, lower)
+    return hash_spans(raw, start, stop), offsets
 
 
 def hash_grams(words: np.ndarray, k: int) -> np.ndarray:
