@@ -258,8 +258,11 @@ def collocations(docs: DataFrame, text_col: str = "text", language_col: str = "l
         scored.where("k = size - 1").select("lang", F.col("left").alias("phrase"), "a"))
     best = (scored.groupBy("lang", "phrase", "a", "all").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .join(ends.distinct(), ["lang", "phrase", "a"], "left_anti").select("lang", "phrase", "a", "cut.l", "cut.r", F.col("all").alias("n"), "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    # The first of each part of a language, then the first of those: no task ranks a whole language.
+    first = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(32))).orderBy(*order))
+    best = best.withColumn("place", first).where(F.col("place") <= most)
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
