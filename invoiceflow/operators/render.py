@@ -26,12 +26,13 @@ NS_EDT = {1: "http://crd.gov.pl/xml/schematy/dziedzinowe/mf/2021/06/09/eD/Defini
 NS_XSI = "http://www.w3.org/2001/XMLSchema-instance"
 NAMESPACES = {1: NS_V1, 2: NS_V2}
 XML_OPTIONS = {"rowTag": "Faktura", "indent": "", "validateName": "false"}
-_CONTROL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
+#: Control characters but tab and line ends, and the two code points that XML forbids besides.
+_ILLEGAL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F\\uFFFE\\uFFFF]"
 
 
 def clean_text(c: Column) -> Column:
-    """Text without XML-illegal control characters."""
-    return F.regexp_replace(c, _CONTROL, "")
+    """Text without control characters and others that XML forbids."""
+    return F.regexp_replace(c, _ILLEGAL, "")
 
 
 def clean_record(c: Column, kind: DataType) -> Column:
@@ -202,10 +203,11 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     j = (d.join(seller, "till_id", "left").join(regs, "till_id", "left").join(footers, "till_id", "left")
          .join(per_doc, "doc_id", "left"))
 
+    # Texts are cleaned where they enter the record, so dates and fixed texts need no look.
+    j = j.select(*[clean_record(F.col(f.name), f.dataType).alias(f.name) for f in j.schema])
     record = _record_v1(j) if v == 1 else _record_v2(j)
-    nested = j.select("doc_id", "source", month_start(F.col("issued_at")).alias("issue_month"), "kind",
-                      record.alias("invoice"))
-    return nested.withColumn("invoice", clean_record(F.col("invoice"), nested.schema["invoice"].dataType))
+    return j.select("doc_id", "source", month_start(F.col("issued_at")).alias("issue_month"), "kind",
+                    record.alias("invoice"))
 
 
 def _header(v: int) -> Column:

@@ -160,8 +160,8 @@ def line_control_totals(t: Tables) -> DataFrame:
     # Positions of back-office corrections that get an added zero before-line.
     per_pos = (lines.filter(F.col("source") == BACKOFFICE)
                .groupBy("doc_id", "position")
-               .agg(F.min(F.col("quantity") > 0).alias("all_after")))
-    added = per_pos.filter(F.col("all_after")).groupBy("doc_id").agg(F.count("*").alias("added"))
+               .agg(F.max(F.col("quantity") < 0).alias("has_before")))
+    added = per_pos.filter(~F.coalesce("has_before", F.lit(False))).groupBy("doc_id").agg(F.count("*").alias("added"))
     d = docs.join(per_doc, ["doc_id", "source"]).join(added, "doc_id", "left")
     count = F.col("n") + F.when((F.col("source") == BACKOFFICE) & F.col("is_correction"),
                                 F.coalesce("added", F.lit(0))).otherwise(F.lit(0))

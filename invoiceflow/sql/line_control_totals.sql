@@ -6,7 +6,7 @@ own as (select l.* from doc_lines l join docs d on l.doc_id = d.doc_id and l.sou
 added as (
     select doc_id, count(*) as n from (
         select doc_id, position from own where source = 'backoffice'
-        group by doc_id, position having bool_and(quantity > 0)) group by doc_id),
+        group by doc_id, position having bool_and(quantity >= 0)) group by doc_id),
 s as (select doc_id, source, count(*) as n, sum(net) as sn, sum(gross) as sg from own group by doc_id, source)
 select d.doc_id, d.source,
        (s.n + case when d.source = 'backoffice' and d.is_corr then coalesce(a.n, 0) else 0 end)::bigint as line_count,

@@ -57,5 +57,5 @@ def test_registry_read_filters_documents_before_grouping(spark, data_root):
         jobs.read_registry(spark, path, only=acc)._jdf.queryExecution(), "simple")
     lines = plan.splitlines()
     semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
-    partial = next(i for i, line in enumerate(lines) if "partial_max_by" in line)
+    partial = next(i for i, line in enumerate(lines) if "partial_min_by" in line)
     assert partial < semi  # the semi join sits below (is printed after) the grouping
