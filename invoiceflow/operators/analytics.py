@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from invoiceflow.functions.dates import month_start
 from invoiceflow.functions.text import not_blank, strip_id
+from invoiceflow.operators.clusters import shared_key_clusters
 from invoiceflow.operators.documents import documents
 from invoiceflow.operators.parties import till_companies
 from invoiceflow.operators.sequence import previous_value
@@ -136,46 +137,19 @@ def price_change_alerts(lines: DataFrame, suppliers: DataFrame, threshold: float
 
 
 def party_duplicate_clusters(parties: DataFrame) -> DataFrame:
-    """Connected components of parties linked by a shared tax id, account or email.
-
-    Parties and keys form a bipartite graph (one edge per party and key, so a
-    key shared by many parties adds no pairs). Minimum party ids spread across
-    it until nothing changes: each round is two partial aggregations, then
-    every party takes its label's own label (pointer jumping, which shortens
-    long chains to a logarithmic number of rounds). Labels are checkpointed
-    each round; the loop runs until no label changes.
-    """
-    from invoiceflow.session import ensure_checkpoint_dir
-
+    """Parties linked by a shared tax id, account or email, directly or over other parties."""
     tax = strip_id(F.col("tax_id"))
     account = F.regexp_replace(F.col("account"), " ", "")
     email = F.lower(F.trim(F.col("email")))
-    edges = (parties.select("party_id", F.explode(F.array(
+    edges = (parties.select(F.col("party_id").alias("id"), F.explode(F.array(
         F.when(not_blank(tax), F.concat(F.lit("t:"), tax)),
         F.when(not_blank(account), F.concat(F.lit("a:"), account)),
         F.when(not_blank(email), F.concat(F.lit("e:"), email)))).alias("key"))
-        .filter(F.col("key").isNotNull()).distinct())
-    ensure_checkpoint_dir(parties.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("party_id").distinct().withColumn("label", F.col("party_id")).checkpoint()
-    while True:
-        key_label = (edges.join(labels, "party_id")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        spread = (edges.join(key_label, "key")
-                  .groupBy("party_id").agg(F.min("klabel").alias("nlabel"))
-                  .join(labels.withColumnRenamed("label", "old"), "party_id")
-                  .select("party_id", F.least("old", "nlabel").alias("label"), "old"))
-        hop = spread.select(F.col("party_id").alias("label"), F.col("label").alias("hop"))
-        new = (spread.join(hop, "label", "left")
-               .select("party_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
-               .checkpoint())
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("party_id", "label")
-        if changed == 0:
-            break
+        .filter(F.col("key").isNotNull()))
+    labels = shared_key_clusters(edges)
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return (labels.join(sizes, "label").filter(F.col("cluster_size") >= 2)
-            .select("party_id", F.col("label").alias("cluster_id"), "cluster_size"))
+            .select(F.col("id").alias("party_id"), F.col("label").alias("cluster_id"), "cluster_size"))
 
 
 # Due buckets of purchase invoices, in report order.

@@ -59,8 +59,11 @@ def vat_label(rate_text: Column) -> Column:
     return F.when(cut.rlike(_NUMBER_LABEL), F.concat(cut, F.lit("%"))).otherwise(cut)
 
 
-def delivery_lines(accepted: DataFrame) -> DataFrame:
-    """Typed lines per message, equal lines once, numbered by line_no then the other columns."""
+def delivery_lines(accepted: DataFrame, with_basis: bool = False) -> DataFrame:
+    """Typed lines per message, equal lines once, numbered by line_no then the other columns.
+
+    ``with_basis`` adds is_gross: whether the line's value is a gross one.
+    """
     def typed(x: Column) -> Column:
         return F.struct(
             x["NrWierszaFa"].try_cast("int").alias("line_no"),
@@ -70,7 +73,8 @@ def delivery_lines(accepted: DataFrame) -> DataFrame:
             F.coalesce(x["P_9A"], x["P_9B"]).try_cast(MONEY).alias("price"),
             F.coalesce(x["P_11A"], x["P_11"]).try_cast(MONEY).alias("value"),
             vat_label(x["P_12"]).alias("vat_label"),
-            x["P_9A"].isNotNull().alias("is_net"))
+            x["P_9A"].isNotNull().alias("is_net"),
+            *([x["P_11A"].isNotNull().alias("is_gross")] if with_basis else []))
 
     rows = F.array_sort(F.array_distinct(F.transform(_lines(F.col("version")), typed)))
     return (accepted.select("message_id", F.posexplode(rows).alias("pos", "l"))
@@ -138,6 +142,18 @@ def invoice_numbers(accepted: DataFrame) -> DataFrame:
     return accepted.select("message_id", num.alias("invoice_number"))
 
 
+def first_deliveries(accepted: DataFrame) -> DataFrame:
+    """Payloads without those that repeat an invoice: of one supplier tax id and number the lowest message counts.
+
+    A payload without tax id or number is an invoice of its own.
+    """
+    tax = F.trim(_first(_first(F.col("doc.Podmiot1")["DaneIdentyfikacyjne"])["NIP"]))
+    keyed = accepted.select("message_id", tax.alias("tax_id")).join(invoice_numbers(accepted), "message_id")
+    named = F.coalesce((F.col("tax_id") != "") & (F.col("invoice_number") != ""), F.lit(False))
+    firsts = keyed.filter(named).groupBy("tax_id", "invoice_number").agg(F.min("message_id").alias("message_id")).select("message_id")
+    return accepted.join(keyed.filter(~named).select("message_id").unionByName(firsts), "message_id", "left_semi")
+
+
 def duplicate_purchase_invoices(accepted: DataFrame) -> DataFrame:
     s = suppliers(accepted).select("message_id", "tax_id")
     n = invoice_numbers(accepted)

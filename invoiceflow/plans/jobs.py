@@ -9,15 +9,20 @@ the run and released at the end.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from invoiceflow.functions.dates import month_start
+from invoiceflow.functions.text import not_blank
+from invoiceflow.operators import analytics
 from invoiceflow.operators import documents as docs
 from invoiceflow.operators import lines as printed
 from invoiceflow.operators import matching, receipts, render, settings, shred
+from invoiceflow.operators.clusters import shared_key_clusters
 from invoiceflow.sources.payloads import parse_invoices
 from invoiceflow.sources.receipts import decode_receipts, parse_receipts
 from invoiceflow.sources.tables import Tables
@@ -77,6 +82,51 @@ def export_from_settings(t: Tables, out_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def reexport_corrected(t: Tables, out_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """The v2 XML of every document in a correction chain that gained a document after the export at ``since`` (default: the last logged one).
+
+    Chains link corrections and originals of both sources in either direction.
+    A document is new when the log has no export of it up to then. Only the
+    documents returned are built; once they are logged, the next run has none.
+    """
+    links = docs.corrected_originals(t).select("doc_id", "original_id")
+    chains = shared_key_clusters(links.select(F.explode(F.array("doc_id", "original_id")).alias("id"), F.col("original_id").alias("key")))
+    log = t.export_log.filter("form_version = 2")
+    last = since or log.agg(F.max("exported_at")).first()[0]
+    known = log.filter(F.col("exported_at") <= F.lit(last).cast("timestamp_ntz")).groupBy("doc_id").agg(F.max("exported_at").alias("last_exported_at"))
+    members = chains.withColumnRenamed("id", "doc_id")
+    members = (members.join(render.export_rejects(t, members).select("doc_id"), "doc_id", "left_anti")
+               .join(known, "doc_id", "left"))
+    several = chains.groupBy("label").count().filter("count > 1").select("label")
+    changed = members.filter(F.col("last_exported_at").isNull()).select("label").distinct().join(several, "label", "left_semi")
+    ids = members.join(changed, "label", "left_semi").checkpoint()
+    return (export_invoices(t, out_dir, 2, ids).join(ids, "doc_id")
+            .select("doc_id", "source", F.col("label").alias("chain_id"), "kind", "last_exported_at", "xml"))
+
+
+def add_buyer_sketches(t: Tables, path: str, months: list[dt.date] | None = None, detail: int = 14) -> None:
+    """Keep a sketch of the buyers of each company in each of ``months`` (default: all), to count them together later.
+
+    Only documents of these months are read. A month written again replaces
+    itself. A sketch takes 2 ** ``detail`` bytes at most, however many buyers it holds.
+    """
+    month = month_start(F.col("issued_at"))
+    d = analytics.document_companies(t).filter(not_blank(F.col("buyer_id")) & F.col("issued_at").isNotNull())
+    if months is not None:
+        spans = [(F.col("issued_at") >= F.lit(m).cast("timestamp_ntz")) & (F.col("issued_at") < F.add_months(F.lit(m), 1).cast("timestamp_ntz")) for m in months]
+        d = d.filter(functools.reduce(lambda a, b: a | b, spans, F.lit(False)))
+    (d.groupBy("company_id", month.alias("month")).agg(F.hll_sketch_agg("buyer_id", detail).alias("buyers"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+
+
+def active_buyers(spark, path: str, months: int = 12) -> DataFrame:
+    """Estimated distinct buyers of each company over the ``months`` up to each month, from the sketches kept at ``path``."""
+    kept = spark.read.schema("company_id int, buyers binary, month date").parquet(path)
+    later = kept.select("company_id", "buyers", F.explode(F.sequence("month", F.add_months("month", months - 1), F.expr("interval 1 month"))).alias("month"))
+    return (later.join(kept.select("company_id", "month"), ["company_id", "month"], "left_semi")
+            .groupBy("company_id", "month").agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers")))
+
+
 def roundtrip_check(t: Tables, exported: DataFrame) -> DataFrame:
     """Read exported v2 XML back with the import readers and compare lines and values."""
     payloads = exported.select(F.col("doc_id").alias("message_id"), "xml")

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from invoiceflow.functions.xml import default_namespace
-from invoiceflow.operators import (analytics, gtu, identity, lines, matching, notes, parties, payments,
-                                   receipts, render, settings, shred, suggest, vat)
+from invoiceflow.operators import (analytics, audits, gtu, identity, lines, matching, notes, parties, payments,
+                                   purchasing, receipts, render, settings, shred, similar, suggest, vat)
 from invoiceflow.operators import documents as docs
 from invoiceflow.sources import payloads
 from invoiceflow.sources.receipts import decode_receipts as _decode_receipts
@@ -254,6 +254,11 @@ def match_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     return _delivery(_t(spark, path))[0]
 
 
+def match_similar_names(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return similar.match_similar_names(_delivery(t)[0], matching.stock_catalog(t.products))
+
+
 def enrich_suppliers(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return matching.enrich_suppliers(shred.suppliers(_accepted(t)), t.parties, IMPORT_AS_OF)
@@ -292,6 +297,26 @@ def price_change_alerts(spark: SparkSession, path: str) -> DataFrame:
     return analytics.price_change_alerts(lines, sup)
 
 
+def product_margin_monthly(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return purchasing.product_margin_monthly(t, *_delivery(t))
+
+
+def vat_purchase_register(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return purchasing.vat_purchase_register(_accepted(t), t.companies)
+
+
+def stock_ledger_daily(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return purchasing.stock_ledger_daily(t, _delivery(t)[0], _accepted(t), matching.stock_catalog(t.products))
+
+
+def supplier_master_updates(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return purchasing.supplier_master_updates(shred.suppliers(_accepted(t)), t.parties)
+
+
 # Receipts
 
 def decode_receipts(spark: SparkSession, path: str) -> DataFrame:
@@ -340,6 +365,14 @@ def approx_acceptance_latency(spark: SparkSession, path: str) -> DataFrame:
 
 # Sales analytics
 
+def advance_settlement_check(spark: SparkSession, path: str) -> DataFrame:
+    return audits.advance_settlement_check(_t(spark, path))
+
+
+def till_number_runs(spark: SparkSession, path: str) -> DataFrame:
+    return audits.till_number_runs(_t(spark, path).pos_register)
+
+
 def customer_turnover_monthly(spark: SparkSession, path: str) -> DataFrame:
     return analytics.customer_turnover_monthly(_t(spark, path))
 

@@ -32,6 +32,7 @@ INVOICE_SCHEMA = (
     f"Miejscowosc: {_S}, KodPocztowy: {_S}>>>>, "
     f"Email: {_S}, Telefon: {_S}, "
     f"DaneKontaktowe: array<struct<Email: {_S}, Telefon: {_S}>>>, "
+    f"Podmiot2 struct<DaneIdentyfikacyjne: array<struct<NIP: {_S}>>>, "
     f"Fa array<struct<P_2: {_S}, P_6: {_S}, "
     f"FaWiersz: array<{_LINE}>, FaWiersze: struct<FaWiersz: array<{_LINE}>>, "
     f"Platnosc: array<struct<TerminyPlatnosci: array<struct<TerminPlatnosci: {_S}>>, "

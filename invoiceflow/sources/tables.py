@@ -53,6 +53,7 @@ SCHEMAS: dict[str, str] = {
     "doc_notes": "note_id bigint, doc_id bigint, key string, value string",
     "messages": "message_id bigint, ts timestamp, type string, response string",
     "receipts": "message_id bigint, ts timestamp, payload_base64 string",
+    "export_log": "log_id bigint, doc_id bigint, form_version int, exported_at timestamp_ntz",
     "settings": f"setting_id bigint, name string, text_value string, number_value {MONEY}, long_text string",
 }
 

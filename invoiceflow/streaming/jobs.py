@@ -12,7 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoiceflow.functions.text import is_blank
 from invoiceflow.operators import matching, receipts, shred
+from invoiceflow.operators.documents import documents
 from invoiceflow.plans import jobs
 from invoiceflow.sources.receipts import decode_receipts, parse_receipts
 from invoiceflow.sources.tables import SCHEMAS, Tables
@@ -27,6 +29,8 @@ PAYLOAD_REJECT_SCHEMA = "message_id bigint, reason string"
 RECEIPT_ROW_SCHEMA = (
     "message_id bigint, document_index int, session string, seller_tax_id string, doc_number string, "
     "registry_number string, accepted_at timestamp")
+EXPORTED_SCHEMA = "doc_id bigint, exported_at timestamp_ntz"
+ACCEPTED_SCHEMA = "doc_id bigint, registry_number string, accepted_at timestamp, session string, message_id bigint"
 INTAKE_SCHEMA = "window_start timestamp, type string, messages bigint"
 # Rows may be logged this late and still count in their hour.
 INTAKE_LATENESS = "72 hours"
@@ -128,3 +132,35 @@ def intake_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     raw = spark.read.schema(f"{INTAKE_SCHEMA}, batch_id bigint").parquet(sink_dir)
     return (raw.groupBy("window_start", "type")
             .agg(F.max_by("messages", "batch_id").alias("messages")))
+
+
+def run_answer_streams(t: Tables, exports_dir: str, receipts_dir: str, sink_dir: str, checkpoint_dir: str) -> None:
+    """Keep what is known of each document's export and acceptance, as the export log and the receipts grow.
+
+    Both streams only add facts that can be merged in any order, so it does
+    not matter how late a receipt comes, how often, or in which batch.
+    """
+    def exported(df: DataFrame, batch_id: int) -> None:
+        first = df.filter(F.col("exported_at").isNotNull()).groupBy("doc_id").agg(F.min("exported_at").alias("exported_at"))
+        write_batch(first, f"{sink_dir}/exported", batch_id)
+
+    def accepted(df: DataFrame, batch_id: int) -> None:
+        write_batch(receipts.mark_accepted(t, receipts.receipt_rows(parse_receipts(decode_receipts(df)))), f"{sink_dir}/accepted", batch_id)
+
+    for name, folder, table, batch in (("exported", exports_dir, "export_log", exported), ("accepted", receipts_dir, "receipts", accepted)):
+        _wait(file_stream(t.spark, folder, SCHEMAS[table]).writeStream.foreachBatch(batch)
+              .option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start())
+
+
+def unanswered_exports(t: Tables, sink_dir: str, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Exported documents without a registry number or an acceptance within ``days``, once these are over at ``as_of`` (UTC).
+
+    Read it again after each run of the streams: an alert is gone when a receipt delivered late has answered it.
+    """
+    exported = read_sink(t.spark, f"{sink_dir}/exported", EXPORTED_SCHEMA).groupBy("doc_id").agg(F.min("exported_at").alias("exported_at"))
+    due = exported.filter(F.col("exported_at") + F.make_dt_interval(F.lit(days)) <= F.lit(as_of.isoformat()).cast("timestamp_ntz"))
+    accepted = receipts.best_acceptance(read_sink(t.spark, f"{sink_dir}/accepted", ACCEPTED_SCHEMA)).select("doc_id", "accepted_at")
+    open_ = documents(t).filter(is_blank(F.col("registry_number"))).select("doc_id", "source")
+    hours = (F.unix_micros("accepted_at") - F.unix_micros(F.concat(F.col("exported_at").cast("string"), F.lit("Z")).cast("timestamp"))) / 3_600_000_000
+    return (open_.join(due, "doc_id").join(accepted, "doc_id", "left")
+            .filter(F.col("accepted_at").isNull() | (hours > 24 * days)).select("doc_id", "source", "exported_at", "accepted_at"))

@@ -10,7 +10,8 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "invoiceflow" / "sql"
 TABLES = ["bo_headers", "pos_register", "doc_lines", "parties", "companies", "products", "gtu_rules",
-          "product_mappings", "payment_forms", "doc_notes", "messages", "receipts"]
+          "product_mappings", "payment_forms", "doc_notes", "messages", "receipts",
+          "settings", "export_log"]
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
