@@ -8,11 +8,13 @@ never form pairs. Repeated ids and rows are handled as separate rows; a null
 id gives way to any other as name of a component.
 
 Candidates come from prefixes that must match several times. Shingles are
-ordered by hash. Two linked sets share at least m shingles among the first
-``|x| - ceil(0.75 |x|) + m`` of each. A larger set costs more to compare, so m
-grows with its size; in return each set may leave out its m - 1 costliest
-shingles, those that most other sets have in their prefix too. Passages that
-many documents share are left out this way, while near copies still meet.
+ordered by how many texts have them, as far as known, and then by hash, so
+passages that many documents share come last. Two linked sets share at least m
+shingles among the first ``|x| - ceil(0.75 |x|) + m`` of each. Every set takes
+the shortest prefix (m = 1) while its shingles are rare. The more candidates
+they may bring, the longer the prefix and the more matches are asked for before
+two sets are compared. How common a shingle is, is counted within each task:
+this only sets the order, which is the same for all sets, and never the result.
 
 Large groups of near copies never become all pairs. First each set is
 compared with a few partners of other components only. What is left to compare are pairs of sets of different
@@ -36,11 +38,14 @@ from pyspark.sql.types import LongType
 
 from invoiceflow.llm.batches import hash_grams, hash_words, small_batches
 from invoiceflow.llm.components import bounded, components, written
+from invoiceflow.llm.sieve import Sieve, sieve
 
 SHINGLE = 5
 PERCENT = 75
-#: Further matches asked for, in hundredths of the set's size.
-EXTRA = 6
+#: Shingles met this often or more in tasks that met them several times are ordered after rarer ones.
+COMMON = (4, 32, 256)
+#: Further matches asked for: at most so many hundredths of the set's size.
+EXTRA = 12
 #: Partners that each set is compared with, turn by turn, before all remaining pairs are.
 TURNS = (1, 4, 16)
 WORD_BYTE = np.array([chr(b) not in " \t\n\r\v\f" for b in range(256)])
@@ -59,14 +64,29 @@ def set_name(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), signed=True) if len(shingles) else None
 
 
-def _rest(n: Column) -> Column:
-    """ceil(0.75 n)"""
-    return F.floor((n * PERCENT + 99) / 100)
+def _repeated(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Shingles that several texts of a task have, and how many."""
+    def several(sets: list[np.ndarray]) -> pa.RecordBatch:
+        value, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(value[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["value", "n"])
 
+    held: list[np.ndarray] = []
+    for _, _, _, sets in _new_sets(batches):
+        held += sets
+        if sum(map(len, held)) > at_once:
+            yield several(held)
+            held = []
+    yield several(held)
 
-def _left_out(n: Column) -> Column:
-    """How many of its costliest prefix shingles a set of n may leave out, whatever its partner's size."""
-    return F.floor(_rest(n) * EXTRA / 100)
+
+def prefix(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The shingles of a set by which it looks for others; ``classes`` tells how common each is, from 0 for rare ones."""
+    n = len(shingles)
+    order = np.lexsort((shingles, classes))
+    base = n - (n * PERCENT + 99) // 100 + 1
+    # Each class stands for eight times the texts of the one before.
+    cost = (8.0 ** classes[order[:base]]).mean()
+    return shingles[order[:base + int(n * EXTRA / 100 * min(1.0, np.log2(cost) / 6))]]
 
 
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,24 +110,22 @@ def _new_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         yield batch, list(new), list(new.values()), [sets[i] for i in new]
 
 
-def _prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterable[pa.RecordBatch], common: list[Sieve]) -> Iterator[pa.RecordBatch]:
     for _, _, names, sets in _new_sets(batches):
         sizes = np.array([len(x) for x in sets], np.int64)
-        length = sizes - (sizes * PERCENT + 99) // 100 + 1 + sizes * EXTRA // 100
-        shingles = np.concatenate([x[:k] for x, k in zip(sets, length, strict=True)]) if sets else np.zeros(0, np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), length)),
-                                          pa.array(np.repeat(sizes, length))], names=["shingle", "set", "size"])
-
-
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, at, names, _ in _new_sets(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), batch.columns[-1].take(pa.array(at, pa.int64()))],
-                                         names=["set", "_text"])
+        every = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        classes = np.split(sum((c.keep(every).astype(np.int64) for c in common), np.zeros(len(every), np.int64)), np.cumsum(sizes)[:-1])
+        found = [prefix(x, c) for x, c in zip(sets, classes, strict=False)]
+        length = np.array([len(x) for x in found], np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, every[:0]]).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), length)),
+                                          pa.array(np.repeat(sizes, length)), pa.array(np.repeat(sizes - length, length))], names=["shingle", "set", "size", "beyond"])
 
 
-def _shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles(batches: Iterable[pa.RecordBatch], asked: Sieve) -> Iterator[pa.RecordBatch]:
+    """The shingles of sets that may be asked for."""
     for _, _, names, sets in _new_sets(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
+        keep = np.flatnonzero(asked.keep(np.array(names, np.int64).view(np.uint64))) if names else []
+        yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in keep], pa.int64()), pa.array([sets[i].tobytes() for i in keep], pa.binary())],
                                          names=["set", "shingles"])
 
 
@@ -126,20 +144,15 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """Prefix shingles that several sets have, without those that each set leaves out."""
-    same = Window.partitionBy("shingle")
-    shared = (rows.withColumn("n", F.count("*").over(same)).where("n > 1")
-              .dropDuplicates(["shingle", "set"]).withColumn("n", F.count("*").over(same)).where("n > 1"))
-    order = Window.partitionBy("set").orderBy(F.desc("n"), "shingle")
-    return (shared.withColumn("place", F.row_number().over(order)).where(F.col("place") > _left_out(F.col("size")))
-            .withColumn("matches", F.count("*").over(Window.partitionBy("set"))).select("shingle", "set", "size", "matches", "n"))
-
-
-def _may_link(a: Column, b: Column, matches: Column) -> Column:
-    """Whether sets of sizes a and b that share ``matches`` of the candidate shingles can be similar enough."""
-    # Shingles in common are matches, or lie beyond a prefix, or were left out by either side.
-    beyond = lambda n: _rest(n) - 1 - F.floor(n * EXTRA / 100)
-    least = F.ceil((a + b) * PERCENT / (100 + PERCENT)) - F.greatest(beyond(a), beyond(b)) - _left_out(a) - _left_out(b)
+    """Prefix shingles that several sets have, with their number of sets and each set's number of such shingles."""
+    rows = rows.dropDuplicates(["shingle", "set"])  # several tasks may have met a set
+    shared = rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+    return shared.withColumn("matches", F.count("*").over(Window.partitionBy("set")))
+
+
+def _may_link(a: Column, b: Column, beyond: Column, matches: Column) -> Column:
+    """Whether sets of sizes a and b, with ``beyond`` shingles at most outside the prefix of either, can be similar enough with so many matches."""
+    least = F.ceil((a + b) * PERCENT / (100 + PERCENT)) - beyond
     return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT) & (matches >= least)
 
 
@@ -151,7 +164,7 @@ def _apart(shared: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
         found = components(links)
         found = found.join(found.groupBy("label").agg(F.count("*").alias("members")), "label").withColumnRenamed("id", "set")
         rows = shared.join(found, "set", "left").withColumns({"label": F.coalesce("label", "set"), "members": F.coalesce("members", F.lit(1))})
-    drawn = F.struct(F.xxhash64("set", "shingle", F.lit(turn)).alias("draw"), "members", "label", "set", "size", "matches")
+    drawn = F.struct(F.xxhash64("set", "shingle", F.lit(turn)).alias("draw"), "members", "label", "set", "size", "beyond", "matches")
     ends = rows.groupBy("shingle").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"),
                                        (F.min("label") < F.max("label")).alias("several"))
     return written(rows.join(ends.where("several").drop("several"), "shingle"), "near_shared")
@@ -162,9 +175,9 @@ def _partners(rows: DataFrame, most: int) -> DataFrame:
 
     Those that it shares more shingles with come first, rare ones counting more.
     """
-    drawn = rows.select("set", "size", "matches", "members", "label", "n", F.explode(F.array("low", "high")).alias("other"))
+    drawn = rows.select("set", "size", "beyond", "matches", "members", "label", "n", F.explode(F.array("low", "high")).alias("other"))
     larger = F.struct("members", "label") < F.struct("other.members", "other.label")
-    able = _may_link(F.col("size"), F.col("other.size"), F.least("matches", "other.matches"))
+    able = _may_link(F.col("size"), F.col("other.size"), F.greatest("beyond", "other.beyond"), F.least("matches", "other.matches"))
     weights = (drawn.where(larger & (F.col("label") != F.col("other.label")) & able)
                .groupBy(F.col("set").alias("a"), F.col("other.set").alias("b")).agg(F.sum(1 / F.col("n")).alias("weight")))
     order = Window.partitionBy("a").orderBy(F.desc("weight"), "b")
@@ -177,11 +190,11 @@ def _crossing(rows: DataFrame) -> DataFrame:
     two = (labels.withColumnRenamed("label", "label_a").join(labels.withColumnRenamed("label", "label_b"), "shingle")
            .where("label_a < label_b"))
     side = lambda x: rows.select("shingle", F.col("label").alias(f"label_{x}"), F.col("set").alias(x),
-                                 F.col("size").alias(f"size_{x}"), F.col("matches").alias(f"matches_{x}"))
-    a, b = F.col("size_a"), F.col("size_b")
+                                 *[F.col(c).alias(f"{c}_{x}") for c in ("size", "beyond", "matches")])
+    a, b, beyond = F.col("size_a"), F.col("size_b"), F.greatest("beyond_a", "beyond_b")
     pairs = (two.join(side("a"), ["shingle", "label_a"]).join(side("b"), ["shingle", "label_b"])
-             .where(_may_link(a, b, F.least("matches_a", "matches_b"))).groupBy("a", "b", "size_a", "size_b").count())
-    return pairs.where(_may_link(a, b, F.col("count"))).select("a", "b")
+             .where(_may_link(a, b, beyond, F.least("matches_a", "matches_b"))).groupBy("a", "b", "size_a", "size_b", beyond.alias("beyond")).count())
+    return pairs.where(_may_link(a, b, F.col("beyond"), F.col("count"))).select("a", "b")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -190,10 +203,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     schema = rows.drop("_text").schema.simpleString()[len("struct<"):-1]
     members = written(rows.mapInArrow(_members, f"{schema}, n_shingles long, set long"), "near_members")
     texts = rows.select("_text")
-    shared = written(_candidates(texts.mapInArrow(_prefixes, "shingle long, set long, size long")), "near_shared")
-    named = bounded(written(shared.select("set").distinct(), "near_names"))
-    sets = written(texts.mapInArrow(_texts, "set long, _text string").join(named, "set", "left_semi")
-                   .mapInArrow(_shingles, "set long, shingles binary").dropDuplicates(["set"]), "near_sets")
+    share = docs.sparkSession.sparkContext.broadcast
+    counts = written(texts.mapInArrow(_repeated, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON[0]), "near_common")
+    common = share([sieve(counts.where(F.col("n") >= n)) for n in COMMON])
+    shared = written(_candidates(texts.mapInArrow(lambda x: _prefixes(x, common.value), "shingle long, set long, size long, beyond long")), "near_shared")
+    named = written(shared.select(F.col("set").alias("value")).distinct(), "near_names")
+    asked = share(sieve(named))
+    sets = written(texts.mapInArrow(lambda x: _shingles(x, asked.value), "set long, shingles binary")
+                   .join(bounded(named), F.col("set") == F.col("value"), "left_semi").dropDuplicates(["set"]), "near_sets")
 
     links, apart = None, _apart(shared, None, 0)
     for turn, most in enumerate(TURNS, 1):
