@@ -45,7 +45,7 @@ def words_of(text: str | None) -> set[str]:
     found = set()
     for w in set(text.lower().split()):
         w = w if w.isalpha() else "".join(filter(str.isalpha, w.translate(LOOKS_LIKE)))
-        if len(w) > 2:
+        if w:
             found.update([w] if len(w) <= PART else [w[i:i + PART] for i in range(0, len(w) - PART // 2, PART // 2)])
     return found
 
@@ -111,7 +111,8 @@ def _features(words: list[str]) -> np.ndarray:
     for triple, share in _triples(codes):
         np.add.at(out, (owner, triple), share)
     out[:, 0] = 0
-    return out / norm[:, None]
+    out /= norm[:, None].astype(np.float32)
+    return out
 
 
 def fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], steps: int = 50) -> ToxicityModel:
@@ -120,7 +121,7 @@ def fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], steps
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-4
     root = vectors[:, good] / np.sqrt(values[good])
-    x = np.concatenate([_features(words[i:i + 2000]) @ marks.T for i in range(0, len(words), 2000)]) @ root
+    x = np.concatenate([_features(words[i:i + 200]) @ marks.T for i in range(0, len(words), 200)]) @ root  # all triples of a few words at a time
     y = np.where(toxic, 1.0, -1.0)
     share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     x = np.append(x, np.ones((len(x), 1)), axis=1)
