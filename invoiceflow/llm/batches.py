@@ -118,15 +118,37 @@ class WordIds:
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], limit: int = 300_000):
         self.encode, self.limit, self.known, self.older = encode, limit, {}, {}
 
-    def lists(self, texts: list[list[str]], end: int) -> pa.ListArray:
-        """One list of 32-bit ids for each list of words, closed by ``end``."""
+    def _remember(self, words: set[str]) -> None:
+        """Have the ids of all ``words`` in ``known``."""
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
-        absent = {w for words in texts for w in words if w not in self.known}
+        absent = {w for w in words if w not in self.known}
         self.known.update((w, self.older[w]) for w in absent if w in self.older)
         if new := [w for w in absent if w not in self.known]:
             self.known.update(zip(new, (np.asarray(x, "<i4").tobytes() for x in self.encode(new)), strict=True))
+
+    def lists(self, texts: list[list[str]], end: int) -> pa.ListArray:
+        """One list of 32-bit ids for each list of words, closed by ``end``."""
+        self._remember({w for words in texts for w in words})
         last = np.array([end], "<i4").tobytes()
         found = [b"".join(map(self.known.__getitem__, words)) + last for words in texts]
         offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+
+    def gathered(self, texts: pa.ListArray, end: int) -> pa.ListArray:
+        """Like ``lists`` for a column of lists of words: only distinct words become objects, their ids are copied by place."""
+        coded = texts.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._remember(set(words))
+        found = [self.known[w] for w in words]
+        size = np.array([len(f) // 4 for f in found], np.int64)
+        each = np.asarray(coded.indices)
+        n = size[each]
+        place = np.concatenate([[0], np.cumsum(n)])
+        bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(texts)))])
+        offsets = place[bounds] + np.arange(len(bounds))  # every text before has an end id
+        out = np.full(offsets[-1], end, np.int32)
+        ends = np.zeros(len(out), bool)
+        ends[offsets[1:] - 1] = True
+        out[~ends] = np.frombuffer(b"".join(found), "<i4")[np.repeat((np.cumsum(size) - size)[each] - place[:-1], n) + np.arange(place[-1])]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(out))

@@ -16,7 +16,6 @@ read, so further columns never clash.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,6 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -35,7 +35,7 @@ from invoiceflow.session import job_output_dir
 LAYOUT = {"parquet.block.size": 32 << 20, "parquet.page.size": 256 << 10, "parquet.dictionary.page.size": 512 << 10,
           "parquet.enable.dictionary": "true", "parquet.writer.version": "v2", "compression": "zstd"}
 #: Only white space that the tokenizer itself splits at; other kinds stay within a word and are split there.
-WORD = re.compile(r"[^ \t\n\r]+")
+BETWEEN = "[ \t\n\r]+"
 
 
 @lru_cache(maxsize=2)
@@ -48,6 +48,14 @@ def _loaded(tokenizer: str) -> WordIds:
                                   for x in fast.encode_batch_fast(words, add_special_tokens=False)])
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text; an empty one may stand at either end and has no ids."""
+    texts = pc.fill_null(texts, "")
+    if pc.any(pc.match_substring_regex(texts, "[\v\f]")).as_py():
+        return pc.split_pattern_regex(texts, BETWEEN)
+    return pc.ascii_split_whitespace(texts)  # the same, but faster
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the ids of every whole text, then ``end_id``, to ``path`` in ascending order of ``id_col``.
@@ -57,8 +65,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = _loaded(tokenizer), 0
-        for batch in small_batches(batches, "text"):
-            ids = known.lists([WORD.findall(t or "") for t in batch.column(1).to_pylist()], end_id)
+        for batch in small_batches(batches, "text", 4 << 20):
+            ids = known.gathered(_words(batch.column(1)), end_id)
             n = np.diff(ids.offsets.to_numpy())
             starts = start + np.cumsum(n) - n
             start += int(n.sum())
