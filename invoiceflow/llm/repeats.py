@@ -52,9 +52,10 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     n = len(raw) - GRAM + 1
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(raw * powers(len(raw))[:-1])])
     hashes = mix((total[GRAM:] - total[:-GRAM]) * powers(len(raw), pow(BASE, -1, 1 << 64))[:n])
-    place = np.uint64(28)  # bits for the place: of equal hashes the first counts
-    low = sliding_min((hashes >> place << place) | np.arange(n, dtype=np.uint64), LENGTH - GRAM + 1)
-    at = (low & np.uint64((1 << 28) - 1)).astype(np.int64)
+    place, ends = np.uint64(28), (1 << 28) - 1  # the low bits hold the end of the place: of equal hashes the first counts
+    low = sliding_min((hashes >> place << place) | (np.arange(n, dtype=np.uint64) & np.uint64(ends)), LENGTH - GRAM + 1).astype(np.int64)
+    start = np.arange(len(low))
+    at = start + ((low - start) & ends)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     return first, np.append(first[1:], len(at)) - 1, at[first], hashes[at[first]]
 
@@ -216,9 +217,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = members.groupBy("digest").agg(F.count("*").alias("copies"))
     texts = written(hashed.where(F.col("n_bytes") >= LENGTH).groupBy("digest").agg(F.first("text").alias("text")), "repeat_texts")
 
-    found = texts.mapInArrow(_anchor_rows, "digest binary, anchor long, first long, last long, at long")
+    found = written(texts.mapInArrow(_anchor_rows, "digest binary, anchor long, first long, last long, at long"), "repeat_anchors")
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor", F.ceil(F.col("count") / part).alias("parts"))
-    runs = found.join(twice, "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "last", "at", "parts")).alias("runs"))  # of one text
+    runs = found.join(bounded(written(twice, "repeat_anchors")), "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "last", "at", "parts")).alias("runs"))  # of one text
     runs = written(runs, "repeat_runs")
     some = written(texts.join(bounded(runs.select("digest")), "digest", "left_semi").join(runs, "digest"), "repeat_texts")
     strings = some.mapInArrow(_blocks, "core binary, before binary, after binary, digest binary, whole binary, start long")
