@@ -83,11 +83,11 @@ class WindowTable:
         return start, length, item
 
 
-def _mark(batches: Iterable[pa.RecordBatch], table: WindowTable) -> Iterator[pa.RecordBatch]:
+def _mark(batches: Iterable[pa.RecordBatch], table: WindowTable, text: str) -> Iterator[pa.RecordBatch]:
     """Fill in the last three columns: number of words, bounds of hit runs, items."""
-    for batch in small_batches(batches, "_text"):
+    for batch in small_batches(batches, text):
         columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        words, offsets = hash_words(columns["_text"].cast(pa.binary()).to_pylist(), WORD_BYTE)
+        words, offsets = hash_words(columns[text].cast(pa.binary()).to_pylist(), WORD_BYTE)
         start, length, item = table.find(words, offsets)
         doc = np.searchsorted(offsets, start, side="right") - 1
         edges = np.zeros(len(words) + 1, np.int64)
@@ -117,13 +117,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, .
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
-    out = docs.select(*keep, F.col(text_col).alias("_text"), F.lit(0).cast("long").alias("n_words"),
+    text = text_col if text_col in keep else "_text"
+    out = docs.select(*keep, *([] if text_col in keep else [F.col(text_col).alias(text)]), F.lit(0).cast("long").alias("n_words"),
                       F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"))
     schema = out.schema.simpleString()[len("struct<"):-1]
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).collect()
         table = spark.sparkContext.broadcast(WindowTable([(r["item"], (r["text"] or "").encode()) for r in block]))
-        out = out.mapInArrow(lambda batches, table=table: _mark(batches, table.value), schema)
+        out = out.mapInArrow(lambda batches, table=table: _mark(batches, table.value, text), schema)
     return out.drop("_text").withColumn("items", F.array_sort(F.array_distinct("items")))
 
 

@@ -27,10 +27,17 @@ from pyspark.sql import functions as F
 from invoiceflow.llm.batches import small_batches
 
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST = 5
+LONGEST, PART = 5, 64
 UNKNOWN = "und"
 
 
+def letters_only(words: list[str]) -> list[str]:
+    """The same words, cut at signs such as fractions that count as word characters but are no letters."""
+    if all(map(str.isalpha, words)):
+        return words
+    return [x for w in words for x in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 @dataclass
 class LanguageModel:
     """Languages, and rows of log frequencies for known words and letter sequences."""
@@ -45,7 +52,7 @@ class LanguageModel:
         """Log frequency per language of a word, known or not."""
         if (i := self.words.get(w)) is not None:
             return self.table[i]
-        marked = f"<{w[:64]}>" if len(w) <= 64 else w
+        marked = f"<{w}>"
         for n in range(min(LONGEST, len(marked)), 0, -1):
             rows = [i for k in range(len(marked) - n + 1) if (i := self.grams.get(marked[k:k + n])) is not None]
             if rows:
@@ -54,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language and its probability."""
-        words = WORD.findall((text or "").lower())
+        words = letters_only(WORD.findall((text or "").lower()))
         if not words or not self.languages:
             return UNKNOWN, 0.0
         if len(self.seen) > 200_000:
@@ -93,30 +100,35 @@ def train_language_model(docs: DataFrame, language_col: str = "lang", text_col:
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20))
     words = (chosen.select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("unit"))
              .where("unit <> ''").groupBy("language", "unit").agg(F.count("*").alias("n")))
-    marked = F.concat(F.lit("<"), F.substring("unit", 1, 64), F.lit(">"))
+    # Long words are read in parts; each sequence counts in the part that it starts in.
+    marked = F.concat(F.lit("<"), "unit", F.lit(">"))
+    parts = words.select("language", "n", marked.alias("marked")).select("language", "n", F.explode(F.transform(
+        F.sequence(F.lit(0), F.floor((F.length("marked") - 1) / PART)),
+        lambda i: F.substr("marked", (i * PART + 1).cast("int"), F.lit(PART + LONGEST - 1)))).alias("part"))
     grams = F.flatten(F.array(*[
-        F.when(F.length(marked) >= n,
-               F.transform(F.sequence(F.lit(1), F.length(marked) - (n - 1)), lambda i, n=n: F.substr(marked, i, F.lit(n))))
+        F.when(F.length("part") >= n,
+               F.transform(F.sequence(F.lit(1), F.least(F.lit(PART), F.length("part") - (n - 1))), lambda i, n=n: F.substr("part", i, F.lit(n))))
         .otherwise(F.array().cast("array<string>")) for n in range(1, LONGEST + 1)]))
-    sequences = words.select("language", F.explode(grams).alias("unit"), "n").groupBy("language", "unit").agg(F.sum("n").alias("n"))
+    sequences = parts.select("language", F.explode(grams).alias("unit"), "n").groupBy("language", "unit").agg(F.sum("n").alias("n"))
     known, word_rows = _log_frequencies(words.where("n > 1"), languages, known_words)
-    parts, gram_rows = _log_frequencies(sequences, languages, known_grams)
+    seen, gram_rows = _log_frequencies(sequences, languages, known_grams)
     return LanguageModel(languages, {w: i for i, w in enumerate(known)},
-                         {g: i + len(known) for i, g in enumerate(parts)}, np.concatenate([word_rows, gram_rows]))
+                         {g: i + len(known) for i, g in enumerate(seen)}, np.concatenate([word_rows, gram_rows]))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` with lang_pred and score of every whole text."""
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
+    """The columns ``keep`` with lang_pred and score of every whole text; a text that is kept is sent once."""
+    inner = text_col if text_col in keep else "_text"
+    rows = docs.select(*keep, *([] if text_col in keep else [F.col(text_col).alias(inner)]))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by known_words and known_grams
-    schema = rows.drop("_text").schema.simpleString()[len("struct<"):-1]
+    schema = docs.select(*keep).schema.simpleString()[len("struct<"):-1]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "_text"):
-            found = [shared.value.predict(t) for t in batch.column(batch.num_columns - 1).to_pylist()]
+        for batch in small_batches(batches, inner):
+            found = [shared.value.predict(t) for t in batch.column(inner).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"])
+                [*batch.columns[:len(keep)], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                names=[*keep, "lang_pred", "score"])
 
     return rows.mapInArrow(run, f"{schema}, lang_pred string, score double")
 
