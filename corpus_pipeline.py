@@ -15,37 +15,50 @@ from invoiceflow.llm.contamination import find_contamination
 from invoiceflow.llm.exact import exact_copies
 from invoiceflow.llm.language import UNKNOWN, predict_language, train_language_model
 from invoiceflow.llm.near import near_copies
-from invoiceflow.llm.pieces import encode_pieces, model_bytes
+from invoiceflow.llm.pieces import decode_pieces, encode_pieces, model_bytes
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """The documents with names of their own for all columns, so that none clashes with a column that a stage adds."""
+    return docs.withColumnsRenamed({c: f"kept_{c}" for c in docs.columns})
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of the documents under their own names again."""
+    return found.select(*[F.col(f"kept_{c}").alias(c) for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told: those with any word."""
-    found = predict_language(docs, train_language_model(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    rows = apart(docs)
+    found = predict_language(rows, train_language_model(docs), text_col="kept_text", keep=tuple(rows.columns))
+    return restored(found.where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, that with the largest id."""
-    others = [c for c in docs.columns if c != "doc_id"]
-    return exact_copies(docs, keep=tuple(others)).where("kept").select(*docs.columns)
+    rows = apart(docs)
+    return restored(exact_copies(rows, id_col="kept_doc_id", text_col="kept_text", keep=tuple(c for c in rows.columns if c != "kept_doc_id")).where("kept"), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline_rows")
-    first = near_copies(rows, id_col="_row").where("_row = component_id").select("_row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = written(apart(docs).withColumn("row", F.monotonically_increasing_id()), "pipeline_rows")
+    first = near_copies(rows, id_col="row", text_col="kept_text").where("row = component_id").select("row")
+    return restored(rows.join(first, "row", "left_semi"), docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_contamination(docs, benchmark, keep=tuple(docs.columns)).where(F.size("spans") == 0).select(*docs.columns)
+    rows = apart(docs)
+    return restored(find_contamination(rows, benchmark, keep=tuple(rows.columns), text_col="kept_text").where(F.size("spans") == 0), docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's id and piece ids."""
-    return encode_pieces(docs, model_bytes())
+    """Each document's id and piece ids, with the text that they decode to."""
+    model = model_bytes()
+    return decode_pieces(encode_pieces(docs, model), model)
 
 
 STAGES = [
