@@ -9,11 +9,12 @@ id gives way to any other as name of a component.
 
 Candidates come from prefixes that must match several times. Shingles are
 ordered by how many texts have them, as far as known, and then by hash, so
-passages that many documents share come last. Two linked sets share at least m
-shingles among the first ``|x| - ceil(0.75 |x|) + m`` of each. Every set takes
-the shortest prefix (m = 1) while its shingles are rare. The more candidates
-they may bring, the longer the prefix and the more matches are asked for before
-two sets are compared. How common a shingle is, is counted within each task:
+passages that many documents share come last. If two sets x and y are linked,
+they have at least ``o = ceil(3/7 (|x| + |y|))`` shingles in common, and m of these
+are among the first ``|x| - o + m`` and ``|y| - o + m``. Every set takes the
+shortest prefix (m = 1) while its shingles are rare. The more candidates they may
+bring, the longer the prefix and the more matches are asked for before two sets
+are compared. How common a shingle is, is counted within each task:
 this only sets the order, which is the same for all sets, and never the result.
 
 Large groups of near copies never become all pairs. First each set is
@@ -45,7 +46,7 @@ PERCENT = 75
 #: Shingles met this often or more in tasks that met them several times are ordered after rarer ones.
 COMMON = (4, 32, 256)
 #: Further matches asked for: at most so many hundredths of the set's size.
-EXTRA = 12
+EXTRA = 6
 #: Partners that each set is compared with, turn by turn, before all remaining pairs are.
 TURNS = (1, 4, 16)
 WORD_BYTE = np.array([chr(b) not in " \t\n\r\v\f" for b in range(256)])
@@ -79,14 +80,18 @@ def _repeated(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 22) -> Iter
     yield several(held)
 
 
-def prefix(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The shingles of a set by which it looks for others; ``classes`` tells how common each is, from 0 for rare ones."""
+def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles by which a set looks for others, and how many further matches it asks for.
+
+    ``classes`` tells how common each shingle is, from 0 for rare ones.
+    """
     n = len(shingles)
     order = np.lexsort((shingles, classes))
     base = n - (n * PERCENT + 99) // 100 + 1
     # Each class stands for eight times the texts of the one before.
     cost = (8.0 ** classes[order[:base]]).mean()
-    return shingles[order[:base + int(n * EXTRA / 100 * min(1.0, np.log2(cost) / 6))]]
+    more = int(n * EXTRA / 100 * min(1.0, np.log2(cost) / 6))
+    return shingles[order[:base + more]], more
 
 
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +121,11 @@ def _prefixes(batches: Iterable[pa.RecordBatch], common: list[Sieve]) -> Iterato
         every = np.concatenate([*sets, np.zeros(0, np.uint64)])
         classes = np.split(sum((c.keep(every).astype(np.int64) for c in common), np.zeros(len(every), np.int64)), np.cumsum(sizes)[:-1])
         found = [prefix(x, c) for x, c in zip(sets, classes, strict=False)]
-        length = np.array([len(x) for x in found], np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, every[:0]]).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), length)),
-                                          pa.array(np.repeat(sizes, length)), pa.array(np.repeat(sizes - length, length))], names=["shingle", "set", "size", "beyond"])
+        length = np.array([len(x) for x, _ in found], np.int64)
+        columns = [np.repeat(np.array(c, np.int64), length) for c in (names, sizes, [more for _, more in found])]
+        place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*[x for x, _ in found], every[:0]]).view(np.int64)),
+                                          *map(pa.array, (*columns, place))], names=["shingle", "set", "size", "more", "place"])
 
 
 def _shingles(batches: Iterable[pa.RecordBatch], asked: Sieve) -> Iterator[pa.RecordBatch]:
@@ -144,16 +151,25 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """Prefix shingles that several sets have, with their number of sets and each set's number of such shingles."""
+    """Prefix shingles that several sets have, with their number of sets."""
     rows = rows.dropDuplicates(["shingle", "set"])  # several tasks may have met a set
-    shared = rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
-    return shared.withColumn("matches", F.count("*").over(Window.partitionBy("set")))
+    return rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT)
 
 
-def _may_link(a: Column, b: Column, beyond: Column, matches: Column) -> Column:
-    """Whether sets of sizes a and b, with ``beyond`` shingles at most outside the prefix of either, can be similar enough with so many matches."""
-    least = F.ceil((a + b) * PERCENT / (100 + PERCENT)) - beyond
-    return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT) & (matches >= least)
+def _asked() -> Column:
+    """How many matches sets a and b must have in their prefixes."""
+    return F.least("more_a", "more_b") + 1
+
+
+def _counts() -> Column:
+    """Whether a shingle of sets a and b, going by its place in either, is one of the matches that linked sets must have."""
+    room = _asked() - F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
+    return _alike(F.col("size_a"), F.col("size_b")) & (F.col("place_a") < F.col("size_a") + room) & (F.col("place_b") < F.col("size_b") + room)
 
 
 def _apart(shared: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
@@ -164,7 +180,7 @@ def _apart(shared: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
         found = components(links)
         found = found.join(found.groupBy("label").agg(F.count("*").alias("members")), "label").withColumnRenamed("id", "set")
         rows = shared.join(found, "set", "left").withColumns({"label": F.coalesce("label", "set"), "members": F.coalesce("members", F.lit(1))})
-    drawn = F.struct(F.xxhash64("set", "shingle", F.lit(turn)).alias("draw"), "members", "label", "set", "size", "beyond", "matches")
+    drawn = F.struct(F.xxhash64("set", "shingle", F.lit(turn)).alias("draw"), "members", "label", "set", "size")
     ends = rows.groupBy("shingle").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"),
                                        (F.min("label") < F.max("label")).alias("several"))
     return written(rows.join(ends.where("several").drop("several"), "shingle"), "near_shared")
@@ -175,9 +191,9 @@ def _partners(rows: DataFrame, most: int) -> DataFrame:
 
     Those that it shares more shingles with come first, rare ones counting more.
     """
-    drawn = rows.select("set", "size", "beyond", "matches", "members", "label", "n", F.explode(F.array("low", "high")).alias("other"))
+    drawn = rows.select("set", "size", "members", "label", "n", F.explode(F.array("low", "high")).alias("other"))
     larger = F.struct("members", "label") < F.struct("other.members", "other.label")
-    able = _may_link(F.col("size"), F.col("other.size"), F.greatest("beyond", "other.beyond"), F.least("matches", "other.matches"))
+    able = _alike(F.col("size"), F.col("other.size"))
     weights = (drawn.where(larger & (F.col("label") != F.col("other.label")) & able)
                .groupBy(F.col("set").alias("a"), F.col("other.set").alias("b")).agg(F.sum(1 / F.col("n")).alias("weight")))
     order = Window.partitionBy("a").orderBy(F.desc("weight"), "b")
@@ -185,16 +201,18 @@ def _partners(rows: DataFrame, most: int) -> DataFrame:
 
 
 def _crossing(rows: DataFrame) -> DataFrame:
-    """All pairs of sets of different components that may be similar enough, going by sizes and matches."""
-    labels = rows.select("shingle", "label").distinct()
-    two = (labels.withColumnRenamed("label", "label_a").join(labels.withColumnRenamed("label", "label_b"), "shingle")
-           .where("label_a < label_b"))
-    side = lambda x: rows.select("shingle", F.col("label").alias(f"label_{x}"), F.col("set").alias(x),
-                                 *[F.col(c).alias(f"{c}_{x}") for c in ("size", "beyond", "matches")])
-    a, b, beyond = F.col("size_a"), F.col("size_b"), F.greatest("beyond_a", "beyond_b")
-    pairs = (two.join(side("a"), ["shingle", "label_a"]).join(side("b"), ["shingle", "label_b"])
-             .where(_may_link(a, b, beyond, F.least("matches_a", "matches_b"))).groupBy("a", "b", "size_a", "size_b", beyond.alias("beyond")).count())
-    return pairs.where(_may_link(a, b, F.col("beyond"), F.col("count"))).select("a", "b")
+    """All pairs of sets of different components that have as many matches as linked sets must have."""
+    def side(frame: DataFrame, x: str) -> DataFrame:
+        return frame.withColumnsRenamed({c: f"{c}_{x}" for c in ("label", "set", "size", "more", "place")})
+
+    # Components first, by the best that their sets of one size have, so a large one is not spread out in vain.
+    best = rows.groupBy("shingle", "label", "size").agg(F.min("place").alias("place"), F.max("more").alias("more"))
+    two = (side(best, "a").join(side(best, "b"), "shingle").where((F.col("label_a") < F.col("label_b")) & _counts())
+           .select("shingle", "label_a", "size_a", "label_b", "size_b"))
+    rows = rows.select("shingle", "label", "set", "size", "more", "place")
+    pairs = (two.join(side(rows, "a"), ["shingle", "label_a", "size_a"]).join(side(rows, "b"), ["shingle", "label_b", "size_b"]).where(_counts())
+             .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"), _asked().alias("asked")).count())
+    return pairs.where("count >= asked").select("a", "b")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -206,7 +224,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     share = docs.sparkSession.sparkContext.broadcast
     counts = written(texts.mapInArrow(_repeated, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON[0]), "near_common")
     common = share([sieve(counts.where(F.col("n") >= n)) for n in COMMON])
-    shared = written(_candidates(texts.mapInArrow(lambda x: _prefixes(x, common.value), "shingle long, set long, size long, beyond long")), "near_shared")
+    shared = written(_candidates(texts.mapInArrow(lambda x: _prefixes(x, common.value), "shingle long, set long, size long, more long, place long")), "near_shared")
     named = written(shared.select(F.col("set").alias("value")).distinct(), "near_names")
     asked = share(sieve(named))
     sets = written(texts.mapInArrow(lambda x: _shingles(x, asked.value), "set long, shingles binary")
