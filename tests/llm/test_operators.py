@@ -165,6 +165,22 @@ def test_token_files(spark, docs, none):
     assert token_files.read_token_files(spark, empty).isEmpty()
 
 
+def test_rare_white_space_in_token_files(spark):
+    from tokenizers import Tokenizer
+
+    fast = Tokenizer.from_str(token_files.tokenizer_json())
+    texts = ["a\x0bb c\x0c", "  first\n\nlast ", "one <|endoftext|> two", "\x0c", "\u2003wide\u00a0space\u2003"]
+    path = job_output_dir(spark, "test_tokens")
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), token_files.tokenizer_json(), path, end_id=1)
+    found = {r.doc_id: list(r.ids) for r in token_files.read_token_files(spark, path).collect()}
+    assert found == {i: [*fast.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
+def test_signs_are_no_letters():
+    model = language.LanguageModel(["x"], {"ab": 0}, {}, np.zeros((1, 1), np.float32))
+    assert model.predict("½ ² 7 _")[0] == "und" and model.predict("½ab")[0] == "x"
+
+
 def _luhn(digits: str) -> bool:
     doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -244,9 +260,11 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs, none):
     table = spark.read.parquet(f"{folder}/documents.parquet")
     found = language.document_languages(spark, folder).where("held_out").join(table.select("doc_id", "lang"), "doc_id")
     assert found.selectExpr("avg(cast(lang = lang_pred as int))").first()[0] > 0.97
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
-    assert scored.selectExpr("avg(cast(predicted = toxic as int))").first()[0] > 0.85
+    labelled = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{labelled}/labels.parquet")
+    scored = toxicity.document_toxicity(spark, labelled).where("held_out").join(labels, "doc_id")
+    caught, right = scored.selectExpr("sum(predicted * toxic) / sum(toxic)", "sum(predicted * toxic) / sum(predicted)").first()
+    assert caught > 0.7 and right > 0.7
     model = language.train_language_model(table)
     assert {r.lang_pred for r in language.predict_language(docs, model).where("doc_id is null or doc_id = 5").collect()} == {"und"}
     assert language.predict_language(none, language.train_language_model(none)).isEmpty()
