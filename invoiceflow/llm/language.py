@@ -31,11 +31,9 @@ LONGEST, PART = 5, 64
 UNKNOWN = "und"
 
 
-def letters_only(words: list[str]) -> list[str]:
-    """The same words, cut at signs such as fractions that count as word characters but are no letters."""
-    if all(map(str.isalpha, words)):
-        return words
-    return [x for w in words for x in "".join(c if c.isalpha() else " " for c in w).split()]
+def letters_only(word: str) -> list[str]:
+    """The parts of a word between signs, such as fractions, that count as word characters but are no letters."""
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
 
 
 @dataclass
@@ -61,14 +59,14 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language and its probability."""
-        words = letters_only(WORD.findall((text or "").lower()))
-        if not words or not self.languages:
+        words = WORD.findall((text or "").lower())
+        if not any(c.isalpha() for w in words for c in w) or not self.languages:
             return UNKNOWN, 0.0
         if len(self.seen) > 200_000:
             self.seen.clear()
         for w in set(words):
             if w not in self.seen:
-                self.seen[w] = self.word(w)
+                self.seen[w] = sum(map(self.word, letters_only(w)), np.zeros(len(self.languages), np.float32))
         total = np.zeros(len(self.languages))
         for i in range(0, len(words), 4096):
             total += np.sum([self.seen[w] for w in words[i:i + 4096]], axis=0)
