@@ -21,7 +21,7 @@ from invoiceflow.functions.text import not_blank
 from invoiceflow.operators import analytics
 from invoiceflow.operators import documents as docs
 from invoiceflow.operators import lines as printed
-from invoiceflow.operators import matching, receipts, render, settings, shred
+from invoiceflow.operators import ledger, matching, receipts, render, settings, shred, vat
 from invoiceflow.operators.clusters import shared_key_clusters
 from invoiceflow.sources.payloads import parse_invoices
 from invoiceflow.sources.receipts import decode_receipts, parse_receipts
@@ -104,6 +104,22 @@ def reexport_corrected(t: Tables, out_dir: str, since: dt.datetime | None = None
             .select("doc_id", "source", F.col("label").alias("chain_id"), "kind", "last_exported_at", "xml"))
 
 
+def vat_sales_ledger(t: Tables, out_dir: str) -> DataFrame:
+    """Write each company's monthly sales ledger and its control totals; return the ledger.
+
+    ``ledger`` is partitioned by company and month, and a large month is
+    written by several tasks. ``totals`` is counted from the ledger as written.
+    """
+    accepted = receipts.mark_accepted(t, receipts.receipt_rows(receipts.parsed_receipts(t)))
+    rows = ledger.vat_sales_ledger(t, vat.vat_buckets(vat.settled_rate_rows(t)), receipts.registry_state(t, accepted))
+    (rows.hint("rebalance", F.col("company_id"), F.col("month")).write.mode("overwrite")
+     .partitionBy("company_id", "month").parquet(f"{out_dir}/ledger"))
+    back = t.spark.read.schema(ledger.LEDGER_SCHEMA).parquet(f"{out_dir}/ledger")
+    back = back.select(*[f.split()[0] for f in ledger.LEDGER_SCHEMA.split(", ")])
+    ledger.control_totals(back).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    return back
+
+
 def add_buyer_sketches(t: Tables, path: str, months: list[dt.date] | None = None, detail: int = 14) -> None:
     """Keep a sketch of the buyers of each company in each of ``months`` (default: all), to count them together later.
 

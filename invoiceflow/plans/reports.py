@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from invoiceflow.functions.xml import default_namespace
-from invoiceflow.operators import (analytics, audits, gtu, identity, lines, matching, notes, parties, payments,
+from invoiceflow.operators import (analytics, audits, forecast, gtu, identity, lines, matching, notes, parties, payments,
                                    purchasing, receipts, render, settings, shred, similar, suggest, vat)
 from invoiceflow.operators import documents as docs
 from invoiceflow.sources import payloads
@@ -312,6 +312,11 @@ def stock_ledger_daily(spark: SparkSession, path: str) -> DataFrame:
     return purchasing.stock_ledger_daily(t, _delivery(t)[0], _accepted(t), matching.stock_catalog(t.products))
 
 
+def forecast_product_demand(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return forecast.forecast_demand(forecast.monthly_sales(purchasing.sold_lines(t)), t.products)
+
+
 def supplier_master_updates(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return purchasing.supplier_master_updates(shred.suppliers(_accepted(t)), t.parties)
