@@ -217,6 +217,34 @@ def test_context_finds_unseen_identifiers(spark):
     assert found[999] == 1 and found[1000] == 0
 
 
+def test_found_identifiers_are_right_and_whole(spark):
+    """Made-up keys, member numbers and part numbers: the contexts of the first two recur around seeds, that of the last doesn't."""
+    dice = random.Random(3)
+    code = lambda: f"{dice.choice('KLMN')}{dice.randrange(10 ** 9, 10 ** 10)}"
+    rows, want = [], set()
+    for i in range(1500):
+        kind, value = i % 5, code()
+        mail = f"u{i}@mail.example"
+        text, found = [(f"contact = '{mail}' set", mail), (f"{_prose(i, 9)} reach member {mail} today", mail), (f"contact = '{value}' set", value),
+                       (f"{_prose(i, 9)} reach member {value} today", value), (f"{_prose(i, 9)} see part {value} today", None)][kind if kind in (0, 1, 4) or i % 25 < 5 else kind - 2]
+        if i % 100 == 7:
+            text, found = f'api_key: "{value}" {_prose(i, 5)}', value
+        rows.append((i, text))
+        if found:
+            want.add((i, text.index(found), text.index(found) + len(found)))
+    table = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got, base = ({(r.doc_id, s.start, s.end) for r in table for s in r[c]} for c in ("spans", "base"))
+    added, hidden = got - base, want - base
+    assert len(hidden) > 100 and len(added & hidden) > 0.9 * len(hidden) and len(added & hidden) > 0.95 * len(added)
+
+
+def test_many_matches_in_one_text(spark):
+    """Made-up addresses in a list without white space, and far more than one block of them."""
+    text = ",".join(f"u{i}@m.example" for i in range(3000))
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s.start:s.end] for s in row.base] == text.split(",")
+
+
 def test_identifiers_with_letters_hyphens_and_in_lists(spark):
     """Made-up mails and identifiers: the second of two has the first among the words before it."""
     rows = [(i, f"please write to u{i}@mail.example, v{i}@mail.example now") for i in range(300)]
