@@ -1,26 +1,28 @@
 """Toxicity of texts by a string kernel that forgives gaps and inserted characters.
 
-Two words are alike as far as they share letter triples in order, where the
-letters may stand up to six places apart and wider triples count less. A
-support vector machine learns from labelled sentences in this kernel, with
-landmark words in place of all pairs (Nyström). Its decision is linear in the
-triples, so a word is scored by adding up one weight for each of its triples.
-A text scores by its worst word, turned into a probability on the labels.
+Two phrases are alike as far as their words share letter triples in order,
+where the letters may stand up to six places apart and wider triples count
+less. A support vector machine learns in this kernel from phrases of one to
+three words out of labelled sentences, with landmark phrases in place of all
+pairs (Nyström). Labels say only that something in a text is toxic, so the
+phrase that speaks most for it is chosen anew after each fit; single words
+that stand out under the label make the first guess. A text scores by its
+worst phrase, turned into a probability on the labels.
 
 Letters are lower-cased, other characters within a word are dropped, and
-letters spelled out with spaces between are joined. Words over 16 letters are
-scored in overlapping parts. Texts that are null or have no letter score like
-a clean text. If no word stands out in the labels, every text gets the
-share of toxic labels. Repeated rows repeat their result; further columns are
-ignored unless named in ``keep``. Training uses about ``most_rows`` labelled
-rows, chosen by a hash of the text; scoring reads every whole text.
+letters spelled out with spaces between are joined. Texts that are null or
+have no letter score like a clean text. If no word stands out in the labels,
+every text gets the share of toxic labels. Repeated rows repeat their result;
+further columns are ignored unless named in ``keep``. Training uses about
+``most_rows`` labelled rows, chosen by a hash of the text; scoring reads every
+whole text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,42 +33,56 @@ from invoiceflow.llm.batches import small_batches
 from invoiceflow.llm.components import written
 from invoiceflow.llm.language import fold
 
-LETTERS, SPAN, DECAY, PART = 33, 6, 0.7, 16
+SPAN, DECAY, PHRASE = 6, 0.7, 3
 GAPS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
+#: Letter triples are told apart by a number of this many bits.
+BITS = 15
 #: Digits and signs often written for a letter.
-LOOKS_LIKE = str.maketrans("013457@$", "oieastas")
+LOOKS_LIKE = str.maketrans("013457@$", "oieastas", "{}")
 SPELLED = re.compile(r"(?<!\S)[^\W\d_](?:[ .\-_*][^\W\d_]){2,}(?!\S)")
 NO_WORD = -1e3
 
 
-def words_of(text: str | None) -> set[str]:
-    """The distinct words of a text as strings of letters."""
-    text = SPELLED.sub(lambda m: re.sub(r"\W|_", "", m[0]), text or "")
-    found = set()
-    for w in set(text.lower().split()):
-        w = w if w.isalpha() else "".join(filter(str.isalpha, w.translate(LOOKS_LIKE)))
-        if w:
-            found.update([w] if len(w) <= PART else [w[i:i + PART] for i in range(0, len(w) - PART // 2, PART // 2)])
-    return found
+def _letter_codes() -> np.ndarray:
+    """A number for each character: a-z, the two ends of a word, other letters; 0 for all else."""
+    codes = np.array([29 + i % 99 if chr(i).isalpha() else 0 for i in range(1 << 16)])
+    codes[97:123], codes[ord("{")], codes[ord("}")] = np.arange(1, 27), 27, 28
+    return codes
 
 
-def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter codes with SPAN zeros after each word, the start of each word, and its norm in the kernel."""
-    marked = [f"{{{w}}}" for w in words]  # the ends of a word count as letters
-    flat = np.frombuffer(("\0" * SPAN).join([*marked, ""]).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-    codes = np.where((flat >= 97) & (flat <= 122), flat - 96, 29 + flat % 4)
-    codes[flat == ord("{")], codes[flat == ord("}")], codes[flat == 0] = 27, 28, 0
-    sizes = np.array([len(w) for w in marked])
-    norm = np.sqrt(sum(np.maximum(sizes - b, 0) * DECAY ** (2 * b) for _, b in GAPS))
-    return codes, np.cumsum(sizes + SPAN) - sizes - SPAN, np.maximum(norm, 1e-9)
+CODES = _letter_codes()
 
 
-def _triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """For each way to leave gaps, the number of each position's letter triple and what it counts; 0 where there is none."""
-    n = len(codes) - SPAN
-    for a, b in GAPS:
-        x, y, z = codes[:n], codes[a:n + a], codes[b:n + b]
-        yield np.where((x > 0) & (y > 0) & (z > 0), (x * LETTERS + y) * LETTERS + z, 0), DECAY ** b
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in order, signs that look like letters replaced."""
+    return SPELLED.sub(lambda m: re.sub(r"\W|_", "", m[0]), text or "").lower().translate(LOOKS_LIKE).split()
+
+
+@dataclass
+class Letters:
+    """The letters of many texts one after another, and the words they belong to."""
+
+    codes: np.ndarray
+    word: np.ndarray  # of each letter
+    text: np.ndarray  # of each word
+    size: np.ndarray  # of each word in the kernel, squared
+
+    @classmethod
+    def of(cls, bags: list[list[str]]) -> Letters:
+        flat = np.frombuffer("".join([f"{{{'}{'.join(bag)}}}" for bag in bags if bag]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = CODES[np.minimum(flat, len(CODES) - 1)]
+        codes = codes[codes > 0]
+        word = np.cumsum(codes == 27) - 1
+        length = np.bincount(word, minlength=0) if len(word) else np.zeros(0, int)
+        size = sum(np.maximum(length - b, 0) * DECAY ** (2 * b) for _, b in GAPS) * (length > 2)
+        return cls(codes, word, np.repeat(np.arange(len(bags)), [len(bag) for bag in bags]), size)
+
+    def triples(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each way to leave gaps: the number of the triple at each letter, and what it counts (0 beyond its word)."""
+        for a, b in GAPS:
+            n = max(0, len(self.codes) - b)
+            number = (self.codes[:n] * 128 + self.codes[a:a + n]) * 128 + self.codes[b:b + n]
+            yield (number * 2654435761 & 0xFFFFFFFF) >> (32 - BITS), (self.word[:n] == self.word[b:b + n]) * DECAY ** b
 
 
 @dataclass
@@ -77,51 +93,69 @@ class ToxicityModel:
     offset: float = 0.0
     slope: float = 0.0
     level: float = 0.0
-    seen: dict[str, float] = field(default_factory=dict, repr=False)
-
-    def decide(self, words: list[str]) -> np.ndarray:
-        """The machine's decision for each word; above 0 means toxic."""
-        if not words:
-            return np.zeros(0)
-        codes, starts, norm = _codes(words)
-        total = np.zeros(len(codes) - SPAN)
-        for triple, share in _triples(codes):
-            total += share * self.weights[triple]
-        return np.add.reduceat(total, starts) / norm + self.offset
-
-    def worst(self, texts: list[str | None]) -> np.ndarray:
-        """The highest decision among each text's words."""
+
+    def worst(self, texts: list[str | None]) -> tuple[np.ndarray, list[str]]:
+        """The highest decision among each text's phrases (above 0 means toxic), and that phrase."""
         bags = [words_of(t) for t in texts]
-        if len(self.seen) > 400_000:
-            self.seen.clear()
-        new = [w for w in set().union(*bags) if w not in self.seen]
-        self.seen.update(zip(new, self.decide(new).tolist(), strict=True))
-        return np.array([max(map(self.seen.__getitem__, bag), default=NO_WORD) for bag in bags])
+        letters = Letters.of(bags)
+        best, phrases = np.full(len(bags), NO_WORD), [""] * len(bags)
+        if not len(letters.text):
+            return best, phrases
+        total = np.zeros(len(letters.codes))
+        for triple, share in letters.triples():
+            total[:len(triple)] += share * self.weights[triple]
+        sums = np.append(0, np.cumsum(np.bincount(letters.word, total, len(letters.text))))
+        sizes = np.append(0, np.cumsum(letters.size))
+        decision, width = np.full(len(letters.text), NO_WORD), np.ones(len(letters.text), int)
+        for k in range(1, min(PHRASE, len(letters.text)) + 1):
+            size = sizes[k:] - sizes[:-k]
+            found = np.where((letters.text[k - 1:] == letters.text[:len(size)]) & (size > 1e-6),
+                             (sums[k:] - sums[:-k]) / np.sqrt(np.maximum(size, 1e-6)) + self.offset, NO_WORD)
+            better = found > decision[:len(size)]
+            decision[:len(size)][better], width[:len(size)][better] = found[better], k
+        starts = np.flatnonzero(np.append(True, np.diff(letters.text) > 0))
+        owners = letters.text[starts]
+        best[owners] = np.maximum.reduceat(decision, starts)
+        for i, start, end in zip(owners, starts, np.append(starts[1:], len(decision)), strict=True):
+            at = int(np.argmax(decision[start:end]))
+            phrases[i] = " ".join(bags[i][at:at + width[start + at]])
+        return best, phrases
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
-        """Chance of a toxic label for a text with this worst word."""
+        """Chance of a toxic label for a text with this worst phrase."""
         return 1 / (1 + np.exp(-np.clip(self.slope * np.clip(worst, 0, 3) + self.level, -30, 30)))
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """Each word's normalised weights of all triples."""
-    codes, starts, norm = _codes(words)
-    owner = np.repeat(np.arange(len(words)), np.diff(np.append(starts, len(codes))))[:len(codes) - SPAN]
-    out = np.zeros((len(words), LETTERS ** 3), np.float32)
-    for triple, share in _triples(codes):
-        np.add.at(out, (owner, triple), share)
-    out[:, 0] = 0
-    out /= norm[:, None].astype(np.float32)
+def _weighted_triples(phrases: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrase, triple and normalised weight of every triple, phrase by phrase."""
+    letters = Letters.of([p.split() for p in phrases])
+    found = [(letters.text[letters.word[:len(triple)]], triple, share) for triple, share in letters.triples()]
+    owner, triple, share = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(owner, kind="stable")
+    order = order[share[order] > 0]
+    size = np.sqrt(np.maximum(np.bincount(letters.text, letters.size, len(phrases)), 1e-6))
+    return owner[order], triple[order], (share[order] / size[owner[order]]).astype(np.float32)
+
+
+def _likeness(phrases: list[str], marks: np.ndarray) -> np.ndarray:
+    """The kernel of each phrase with each landmark; ``marks`` has a row for each triple."""
+    owner, triple, share = _weighted_triples(phrases)
+    out = np.zeros((len(phrases), marks.shape[1]), np.float32)
+    if len(owner):
+        starts = np.flatnonzero(np.append(True, np.diff(owner) > 0))
+        out[owner[starts]] = np.add.reduceat(marks[triple] * share[:, None], starts)
     return out
 
 
-def fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], steps: int = 50) -> ToxicityModel:
-    """Support vector machine over words on Nyström features of the landmarks; both labels weigh the same."""
-    marks = _features(landmarks)
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+def fit_machine(phrases: list[str], toxic: np.ndarray, landmarks: list[str], steps: int = 50) -> ToxicityModel:
+    """Support vector machine over phrases on Nyström features of the landmarks; both labels weigh the same."""
+    owner, triple, share = _weighted_triples(landmarks)
+    marks = np.zeros((1 << BITS, len(landmarks)), np.float32)
+    np.add.at(marks, (triple, owner), share)
+    values, vectors = np.linalg.eigh(_likeness(landmarks, marks).astype(np.float64))
     good = values > 1e-4
     root = vectors[:, good] / np.sqrt(values[good])
-    x = np.concatenate([_features(words[i:i + 200]) @ marks.T for i in range(0, len(words), 200)]) @ root  # all triples of a few words at a time
+    x = np.concatenate([_likeness(phrases[i:i + 50], marks) for i in range(0, len(phrases), 50)]) @ root  # a few phrases at a time
     y = np.where(toxic, 1.0, -1.0)
     share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     x = np.append(x, np.ones((len(x), 1)), axis=1)
@@ -135,16 +169,15 @@ def fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], steps
             break
         u = after
     u, b = u[:-1], u[-1]
-    return ToxicityModel((marks.T @ (root @ u)).astype(np.float64), float(b))
+    return ToxicityModel((marks @ (root @ u)).astype(np.float64), float(b))
 
 
 def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "text", most_rows: int = 20_000,
-                   most_words: int = 60_000) -> ToxicityModel:
-    """Learn from rows with a 0/1 label.
+                   landmarks: int = 400, turns: int = 3) -> ToxicityModel:
+    """Learn from rows with a 0/1 label, in ``turns`` fits after the first guess, each with as many landmark phrases at most.
 
-    Sentences of toxic texts are represented by the words that occur far more
-    often under that label than chance allows, also with a character inserted;
-    all others by their words.
+    Toxic texts are taught by their worst phrase, also with a character
+    inserted, if the last fit finds it toxic; clean texts by the phrase that looks worst.
     """
     rows = docs.select(F.col(label_col).alias("toxic"), F.col(text_col).alias("text")).dropna()
     size = rows.count()
@@ -156,7 +189,8 @@ def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "t
 
     def bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            found = [(int(y), w) for y, t in zip(*[c.to_pylist() for c in batch.columns], strict=True) for w in words_of(t)]
+            found = [(int(y), w) for y, t in zip(*[c.to_pylist() for c in batch.columns], strict=True)
+                     for w in set(words_of(t)) if any(map(str.isalpha, w))]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.string())],
                                              names=["toxic", "word"])
 
@@ -166,43 +200,49 @@ def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "t
     share = (sums[0] or 0) / max(1, sums[1] or 0)
     level = float(np.log(max(share, 1e-3) / max(1 - share, 1e-3)))
     surplus = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1e-9)
-    bad = [r["word"] for r in counts.where((surplus > 8) & (F.col("bad") * 2 > F.col("n"))).orderBy(F.desc(surplus), "word").limit(200).collect()]
+    standing_out = (surplus > 8) & (F.col("bad") * 2 > F.col("n"))
+    bad = [r["word"] for r in counts.where(standing_out).orderBy(F.desc(surplus), "word").limit(landmarks // 2).collect()]
     if not bad:
-        return ToxicityModel(np.zeros(LETTERS ** 3), level=level)
-    clean = [r["word"] for r in counts.where(F.col("bad") * 2 < F.col("n")).orderBy(F.xxhash64("word")).limit(most_words).collect()]
-    common = [r["word"] for r in counts.where(F.col("bad") * 2 < F.col("n")).orderBy(F.desc("n"), "word").limit(100).collect()]
-    landmarks, taught = list(dict.fromkeys([*bad, *common])), list(dict.fromkeys([*common, *clean[:2000]]))
-    broken = [w[:i] + "x" + w[i:] for w in bad for i in range(1, len(w))]
-    for _ in range(3):  # clean words that look toxic are taught as well
-        shown = [*bad, *broken, *taught]
-        model = fit_machine(shown, np.arange(len(shown)) < len(bad) + len(broken), landmarks)
-        decisions = model.decide(clean)
-        taught = list(dict.fromkeys([*taught, *[clean[i] for i in np.argsort(-decisions)[:500] if decisions[i] > -0.5]]))
-
-    scored = score_toxicity(rows, model, keep=("toxic",)).select("toxic", "worst").toPandas()  # about ``most_rows`` pairs of numbers
+        return ToxicityModel(np.zeros(1 << BITS), level=level)
+    clean = [r["word"] for r in counts.where(F.col("bad") * 2 < F.col("n")).orderBy(F.desc("n"), "word").limit(landmarks * 5).collect()]
+    toxic, taught = set(bad), dict.fromkeys(clean)
+    for turn in range(turns + 1):
+        shown = sorted(toxic)
+        broken = sorted({p[:i] + "x" + p[i:] for p in shown for i in [1 + len(p) // 3, 1 + len(p) // 2]})
+        phrases = [*shown, *broken, *(p for p in taught if p not in toxic)]
+        marks = [*shown[::1 + 2 * len(shown) // landmarks], *list(taught)[:landmarks // 4], *list(taught)[-(landmarks // 4):]]
+        model = fit_machine(phrases, np.arange(len(phrases)) < len(shown) + len(broken), list(dict.fromkeys(marks)))
+        # About ``most_rows`` short phrases.
+        scored = score_toxicity(rows, model, keep=("toxic",)).select("toxic", "worst", "phrase").toPandas()
+        if turn < turns:
+            sure = scored[scored["worst"] > 0]
+            toxic = set(sure.loc[sure["toxic"] == 1, "phrase"]) - set(sure.loc[sure["toxic"] == 0, "phrase"]) or toxic
+            taught |= dict.fromkeys(scored[scored["toxic"] == 0].sort_values(["worst", "phrase"])["phrase"].tail(landmarks * 5))
+            taught.pop("", None)
+
     x, y = np.clip(scored["worst"].to_numpy(), 0, 3), scored["toxic"].to_numpy(np.float64)
     design, fit = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, level])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         fit += np.clip(np.linalg.solve(hessian, design.T @ (y - p) - 1e-2 * fit), -2, 2)
-    model.slope, model.level, model.seen = float(max(fit[0], 0)), float(fit[1]), {}
+    model.slope, model.level = float(max(fit[0], 0)), float(fit[1])
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` with worst (the highest decision among the words) and score, the chance of a toxic label."""
+    """The columns ``keep`` with worst (the highest decision among the phrases), phrase (which one) and score, the chance of a toxic label."""
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight for each letter triple
     schema = rows.drop("_text").schema.simpleString()[len("struct<"):-1]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "_text"):
-            worst = shared.value.worst(batch.columns[-1].to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(worst), pa.array(shared.value.probability(worst))],
-                                             names=[*batch.schema.names[:-1], "worst", "score"])
+            worst, phrases = shared.value.worst(batch.columns[-1].to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(worst), pa.array(phrases, pa.string()), pa.array(shared.value.probability(worst))],
+                                             names=[*batch.schema.names[:-1], "worst", "phrase", "score"])
 
-    return rows.mapInArrow(run, f"{schema}, worst double, score double")
+    return rows.mapInArrow(run, f"{schema}, worst double, phrase string, score double")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

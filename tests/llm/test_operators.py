@@ -283,6 +283,16 @@ def test_usual_license_wordings(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, x) for i, x in enumerate(wordings.values()) if x]
 
 
+def test_toxic_phrases_with_gaps_and_inserted_characters(spark):
+    """Made-up labelled sentences: one phrase makes a text toxic, wherever it stands and however it is broken up."""
+    rows = [(i % 4 == 0, f"{_prose(i, 30)} you {'grubby weasel' if i % 4 == 0 else 'kind neighbour'} {_prose(-i, 20 * (i % 3))}") for i in range(1200)]
+    model = toxicity.train_toxicity(spark.createDataFrame([(int(y), t) for y, t in rows], "toxic int, text string"))
+    bad = ["grubby weasel", "such a gruxbby wea-sel", "w e a s e l and g r u b b y", "GRUBBY  WEASEL!", _prose(5, 30_000) + " grubby weasel"]
+    good = ["kind neighbour", "", None, "½ 7 !", _prose(6, 30_000), "добрый день", "{}"]
+    score = model.probability(model.worst([*bad, *good])[0])
+    assert score[:len(bad)].min() > 0.5 > score[len(bad):].max()
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs, none):
     folder = os.path.join(data_root, "sf0.01")
     table = spark.read.parquet(f"{folder}/documents.parquet")
@@ -292,7 +302,7 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs, none):
     labels = spark.read.parquet(f"{labelled}/labels.parquet")
     scored = toxicity.document_toxicity(spark, labelled).where("held_out").join(labels, "doc_id")
     caught, right = scored.selectExpr("sum(predicted * toxic) / sum(toxic)", "sum(predicted * toxic) / sum(predicted)").first()
-    assert caught > 0.7 and right > 0.7
+    assert caught > 0.8 and right > 0.8
     model = language.train_language_model(table)
     assert {r.lang_pred for r in language.predict_language(docs, model).where("doc_id is null or doc_id = 5").collect()} == {"und"}
     assert language.predict_language(none, language.train_language_model(none)).isEmpty()
