@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoiceflow.functions.dates import month_start
+from invoiceflow.session import ensure_checkpoint_dir
 
 #: What a month's sales are predicted from: the month before, the mean of the three before,
 #: the same month a year earlier (the mean before there is one), and the mean of all months before.
@@ -68,6 +69,8 @@ def forecast_demand(monthly: DataFrame, products: DataFrame, month: dt.date | No
     and what was sold then; it is NULL with less than two months of sales.
     Products never sold before are expected to sell nothing.
     """
+    ensure_checkpoint_dir(monthly.sparkSession)
+    monthly = monthly.checkpoint()  # a row per product and month, read for the weights and again for the forecast
     if month is None:
         last = monthly.agg(F.add_months(F.max("month"), 1)).first()[0]
         month = last or dt.date.today().replace(day=1)
