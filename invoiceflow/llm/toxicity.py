@@ -45,7 +45,7 @@ NO_WORD = -1e3
 
 def _letter_codes() -> np.ndarray:
     """A number for each character: a-z, the two ends of a word, other letters; 0 for all else."""
-    codes = np.array([29 + i % 99 if chr(i).isalpha() else 0 for i in range(1 << 16)])
+    codes = np.array([29 + i % 99 if chr(i).isalpha() else 0 for i in range(1 << 16)], np.uint32)
     codes[97:123], codes[ord("{")], codes[ord("}")] = np.arange(1, 27), 27, 28
     return codes
 
@@ -79,10 +79,14 @@ class Letters:
 
     def triples(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each way to leave gaps: the number of the triple at each letter, and what it counts (0 beyond its word)."""
-        for a, b in GAPS:
+        first, second = self.codes * np.uint32(1 << 14), self.codes * np.uint32(1 << 7)
+        for b in range(2, SPAN + 1):
             n = max(0, len(self.codes) - b)
-            number = (self.codes[:n] * 128 + self.codes[a:a + n]) * 128 + self.codes[b:b + n]
-            yield (number * 2654435761 & 0xFFFFFFFF) >> (32 - BITS), (self.word[:n] == self.word[b:b + n]) * DECAY ** b
+            share = (self.word[:n] == self.word[b:b + n]) * np.float32(DECAY ** b)
+            ends = first[:n] + self.codes[b:b + n]
+            for a in range(1, b):
+                # Products of 32 bits wrap, which spreads the triples over the numbers.
+                yield ((ends + second[a:a + n]) * np.uint32(2654435761) >> np.uint32(32 - BITS)).astype(np.intp), share
 
 
 @dataclass
@@ -101,7 +105,7 @@ class ToxicityModel:
         best, phrases = np.full(len(bags), NO_WORD), [""] * len(bags)
         if not len(letters.text):
             return best, phrases
-        total = np.zeros(len(letters.codes))
+        total = np.zeros(len(letters.codes), np.float32)
         for triple, share in letters.triples():
             total[:len(triple)] += share * self.weights[triple]
         sums = np.append(0, np.cumsum(np.bincount(letters.word, total, len(letters.text))))
@@ -169,7 +173,7 @@ def fit_machine(phrases: list[str], toxic: np.ndarray, landmarks: list[str], ste
             break
         u = after
     u, b = u[:-1], u[-1]
-    return ToxicityModel((marks @ (root @ u)).astype(np.float64), float(b))
+    return ToxicityModel((marks @ (root @ u)).astype(np.float32), float(b))
 
 
 def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "text", most_rows: int = 20_000,
@@ -203,7 +207,7 @@ def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "t
     standing_out = (surplus > 8) & (F.col("bad") * 2 > F.col("n"))
     bad = [r["word"] for r in counts.where(standing_out).orderBy(F.desc(surplus), "word").limit(landmarks // 2).collect()]
     if not bad:
-        return ToxicityModel(np.zeros(1 << BITS), level=level)
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), level=level)
     clean = [r["word"] for r in counts.where(F.col("bad") * 2 < F.col("n")).orderBy(F.desc("n"), "word").limit(landmarks * 5).collect()]
     toxic, taught = set(bad), dict.fromkeys(clean)
     for turn in range(turns + 1):
