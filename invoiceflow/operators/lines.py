@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from invoiceflow.operators.documents import BACKOFFICE, documents, link_corrected_backoffice, own_lines
+from invoiceflow.operators.documents import BACKOFFICE, POS, documents, link_corrected_backoffice, own_lines
 from invoiceflow.operators.gtu import product_gtu
+from invoiceflow.functions.forms import ALL_VERSIONS
 from invoiceflow.functions.text import null_if_blank
 from invoiceflow.sources.tables import Tables
 
@@ -23,6 +24,35 @@ def rate_label(rate: F.Column) -> F.Column:
     return F.when(rate == -1, F.lit(EXEMPT_LABEL)).otherwise(rate.cast("int").cast("string"))
 
 
+def _zero(field: str) -> F.Column:
+    """What an added line of a correction has instead of a quantity or an amount."""
+    return F.lit(0).cast("decimal(19,5)" if field == "quantity" else MONEY)
+
+
+def _paired(lines: DataFrame, corrected: F.Column, fields: list[str]) -> DataFrame:
+    """``lines`` with a ``role``, where ``corrected`` lines are before/after pairs, ordered and numbered anew.
+
+    The lines of a document meet in one place and are sorted there once, with
+    each position's before lines first. So a position whose first line is an
+    after line lacks a before line, which is added in front of it.
+    """
+    order = ["after", "line_no", *fields]
+    in_position = Window.partitionBy("doc_id", "corrected", "position").orderBy(*order)
+    in_document = Window.partitionBy("doc_id", "corrected").orderBy("position", *order)
+    so_far = in_document.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (lines.withColumns({"corrected": corrected, "after": ~F.coalesce(F.col("quantity") < 0, F.lit(False))})
+              .repartition("doc_id")
+              .withColumn("adds", F.col("corrected") & F.col("after") & (F.row_number().over(in_position) == 1))
+              .withColumn("number", F.row_number().over(in_document) + F.sum(F.col("adds").cast("int")).over(so_far))
+              .withColumn("added", F.explode(F.when(F.col("adds"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False))))))
+    return placed.withColumns({
+        **{f: F.when(F.col("added"), _zero(f)).otherwise(F.col(f)) for f in fields if f in ("quantity", "net", "gross", "vat")},
+        "role": F.when(F.col("after") & ~F.col("added"), F.lit("after")).otherwise(F.lit("before")),
+        "origin_line_no": F.when(~F.col("added"), F.col("line_no")),
+        "line_no": F.when(F.col("corrected"), (F.col("number") - F.col("added").cast("int")).cast("int")).otherwise(F.col("line_no")),
+    }).drop("adds", "added", "after", "corrected", "number")
+
+
 def paired_correction_lines(t: Tables) -> DataFrame:
     """Back-office correction lines as before/after pairs, with all line fields."""
     corr = t.bo_headers.filter(F.col("doc_type") == "correction").select("doc_id")
@@ -51,24 +81,23 @@ def pair_correction_lines(t: Tables) -> DataFrame:
         "quantity", "net", "gross", "vat")
 
 
-def printable_lines(t: Tables) -> DataFrame:
-    """Lines as printed: back-office corrections replaced by their pairs."""
-    corr = t.bo_headers.filter(F.col("doc_type") == "correction").select(
-        "doc_id", F.lit(BACKOFFICE).alias("source"))
-    plain = own_lines(t).join(corr, ["doc_id", "source"], "left_anti").select("doc_id", "line_no", *LINE_FIELDS)
-    paired = paired_correction_lines(t).select("doc_id", "line_no", *LINE_FIELDS)
-    return plain.unionByName(paired)
-
-
-def printed_invoice_lines(t: Tables) -> DataFrame:
-    docs = documents(t).select("doc_id", "is_advance")
-    lines = (printable_lines(t).join(docs, "doc_id")
-             .join(product_gtu(t.products, t.gtu_rules), "product_id", "left"))
-    v2 = lines.withColumn("version", F.lit(2))
-    v1 = lines.filter(F.col("is_advance") == F.lit(False)).withColumn("version", F.lit(1))
+def printed_invoice_lines(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS) -> DataFrame:
+    """Lines as printed in each form version: back-office corrections as pairs, all others as they are."""
+    backoffice = F.col("source") == BACKOFFICE
+    # Every header prints the lines once, but advances have no version 1.
+    headers = (documents(t).groupBy("doc_id").agg(
+        F.max(backoffice).alias("in_backoffice"), F.max(F.col("source") == POS).alias("in_pos"),
+        F.max(backoffice & F.coalesce("is_correction", F.lit(False))).alias("is_correction"),
+        F.count_if(F.col("is_advance") == F.lit(False)).cast("int").alias("n1"), F.count("*").cast("int").alias("n2")))
+    lines = (t.doc_lines.select("doc_id", "source", "line_no", "position", *LINE_FIELDS)
+             .join(product_gtu(t.products, t.gtu_rules), "product_id", "left")
+             .join(headers, "doc_id")
+             .where((backoffice & F.col("in_backoffice")) | ((F.col("source") == POS) & F.col("in_pos"))))
+    printed = _paired(lines, backoffice & F.col("is_correction"), LINE_FIELDS)
+    copies = F.concat(*[F.array_repeat(F.lit(v), F.col(f"n{v}")) for v in versions])
     net = F.col("is_net") == F.lit(True)
     is_v1 = F.col("version") == 1
-    return v1.unionByName(v2).select(
+    return printed.withColumn("version", F.explode(copies)).select(
         "doc_id", "version", "line_no", "name", "unit", F.abs("quantity").cast("decimal(19,5)").alias("quantity"),
         F.when(net, F.col("net_price")).alias("p_9a"),
         F.when(~net, F.col("gross_price")).alias("p_9b"),

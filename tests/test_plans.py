@@ -59,3 +59,8 @@ def test_registry_read_filters_documents_before_grouping(spark, data_root):
     semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
     partial = next(i for i, line in enumerate(lines) if "partial_min_by" in line)
     assert partial < semi  # the semi join sits below (is printed after) the grouping
+
+
+@pytest.mark.parametrize("name", ["printed_invoice_lines"])
+def test_lines_are_read_once(spark, data_root, name):
+    assert _formatted(getattr(reports, name)(spark, os.path.join(data_root, "sf0.001"))).count("doc_lines.parquet") == 1
