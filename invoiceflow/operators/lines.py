@@ -53,32 +53,13 @@ def _paired(lines: DataFrame, corrected: F.Column, fields: list[str]) -> DataFra
     }).drop("adds", "added", "after", "corrected", "number")
 
 
-def paired_correction_lines(t: Tables) -> DataFrame:
-    """Back-office correction lines as before/after pairs, with all line fields."""
-    corr = t.bo_headers.filter(F.col("doc_type") == "correction").select("doc_id")
-    lines = (own_lines(t).filter(F.col("source") == BACKOFFICE)
-             .join(corr, "doc_id", "left_semi")
-             .select("doc_id", "position", F.col("line_no").alias("origin_line_no"), *LINE_FIELDS)
-             .withColumn("role", F.when(F.col("quantity") < 0, F.lit("before")).otherwise(F.lit("after"))))
-    per_pos = (lines.groupBy("doc_id", "position")
-               .agg(F.max(F.col("role") == "before").alias("has_before"),
-                    F.min(F.struct("origin_line_no", *LINE_FIELDS)).alias("first")))
-    zero = F.lit(0)
-    added = per_pos.filter(~F.col("has_before")).select(
-        "doc_id", "position", F.lit(None).cast("int").alias("origin_line_no"),
-        *[(zero.cast("decimal(19,5)") if c == "quantity" else zero.cast(MONEY) if c in ("net", "gross", "vat")
-           else F.col(f"first.{c}")).alias(c) for c in LINE_FIELDS],
-        F.lit("before").alias("role"))
-    both = lines.unionByName(added)
-    order = Window.partitionBy("doc_id").orderBy(
-        "position", (F.col("role") == "after").asc(), F.col("origin_line_no").asc_nulls_first())
-    return both.withColumn("line_no", F.row_number().over(order).cast("int"))
-
-
 def pair_correction_lines(t: Tables) -> DataFrame:
-    return paired_correction_lines(t).select(
-        "doc_id", "line_no", "position", "role", "origin_line_no", "product_id", "name", "unit",
-        "quantity", "net", "gross", "vat")
+    """Back-office correction lines as before/after pairs."""
+    fields = ["product_id", "name", "unit", "quantity", "net", "gross", "vat"]
+    corrections = t.bo_headers.filter(F.col("doc_type") == "correction").select("doc_id")
+    lines = (t.doc_lines.filter(F.col("source") == BACKOFFICE).select("doc_id", "line_no", "position", *fields)
+             .join(corrections, "doc_id", "left_semi"))
+    return _paired(lines, F.lit(True), fields).select("doc_id", "line_no", "position", "role", "origin_line_no", *fields)
 
 
 def printed_invoice_lines(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS) -> DataFrame:

@@ -61,6 +61,6 @@ def test_registry_read_filters_documents_before_grouping(spark, data_root):
     assert partial < semi  # the semi join sits below (is printed after) the grouping
 
 
-@pytest.mark.parametrize("name", ["printed_invoice_lines"])
+@pytest.mark.parametrize("name", ["printed_invoice_lines", "pair_correction_lines"])
 def test_lines_are_read_once(spark, data_root, name):
     assert _formatted(getattr(reports, name)(spark, os.path.join(data_root, "sf0.001"))).count("doc_lines.parquet") == 1
