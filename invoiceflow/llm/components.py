@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoiceflow.session import job_output_dir
-
-
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written to a new folder under the shared one and read from there: cuts lineage for good."""
-    path = job_output_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from invoiceflow.session import written
 
 
 def bounded(rows: DataFrame, most: int = 2_000_000) -> DataFrame:

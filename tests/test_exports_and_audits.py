@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import xml.etree.ElementTree as ET
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from invoiceflow.functions.text import not_blank
 from invoiceflow.operators import analytics, audits, lines, receipts, render, vat
 from invoiceflow.operators.documents import corrected_originals, documents
 from invoiceflow.plans import jobs
-from invoiceflow.session import job_output_dir
+from invoiceflow.session import job_output_dir, shared_dir
 from invoiceflow.sources.receipts import decode_receipts, parse_receipts
 from invoiceflow.sources.tables import SCHEMAS, Tables
 from invoiceflow.streaming import jobs as streams
@@ -48,6 +49,15 @@ def test_forbidden_characters_never_reach_the_xml(spark, folder, version):
         assert not set("￾\x01\x7f\x85￿") & set(text)
 
 
+def test_exports_of_both_versions_write_shared_tables_once(spark, folder):
+    t = Tables(spark, folder)
+    kept = Path(shared_dir(spark)) / "invoiceflow-out" / "own_lines"
+    before = set(kept.glob("*"))
+    for version in (1, 2):
+        render.nest_invoices(t, version)
+    assert len(set(kept.glob("*")) - before) == 1
+
+
 def test_corrected_chains_are_exported_once(spark, folder):
     t = Tables(spark, folder)
     chain = {}
