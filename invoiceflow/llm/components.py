@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from invoiceflow.session import written
 
 
-def bounded(rows: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """``rows`` of a few numbers each, to be broadcast if a count shows that there are ``most`` at most, else joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= most else rows
-
-
 def components(links: DataFrame) -> DataFrame:
     """Rows (id, label): the smallest id that each linked id reaches over ``links`` (a, b).
 

@@ -38,8 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from invoiceflow.llm.batches import hash_grams, hash_words, small_batches
-from invoiceflow.llm.components import bounded, components, written
+from invoiceflow.llm.components import components
 from invoiceflow.llm.sieve import Sieve, sieve
+from invoiceflow.session import bounded, written
 
 SHINGLE = 5
 PERCENT = 75

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoiceflow.llm.batches import BASE, hash_words, mix, powers, sliding_min, small_batches
-from invoiceflow.llm.components import bounded, written
+from invoiceflow.session import bounded, written
 
 LENGTH, GRAM, PART = 35, 8, 2000
 STARTS = LENGTH - GRAM + 1  # grams in a window, and so windows that can share an anchor

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from invoiceflow.llm.batches import BASE, hash_spans, mix, small_batches, word_spans
-from invoiceflow.llm.components import bounded, written
+from invoiceflow.session import bounded, written
 from invoiceflow.llm.sieve import Sieve, sieve
 
 UNKNOWN = "und"
