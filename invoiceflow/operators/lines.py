@@ -61,8 +61,11 @@ def pair_correction_lines(t: Tables) -> DataFrame:
     return _paired(lines.repartition("doc_id"), F.lit(True), fields).select("doc_id", "line_no", "position", "role", "origin_line_no", *fields)
 
 
-def printed_invoice_lines(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS) -> DataFrame:
-    """Lines as printed in each form version: back-office corrections as pairs, all others as they are."""
+def printed_invoice_lines(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS, ids: DataFrame | None = None) -> DataFrame:
+    """Lines as printed in each form version: back-office corrections as pairs, all others as they are.
+
+    ``ids`` (a frame with ``doc_id``) limits them to those documents before any line is moved.
+    """
     backoffice = F.col("source") == BACKOFFICE
     # Every header prints the lines once, but advances have no version 1.
     found = documents(t).select("doc_id", "source", "is_correction", "is_advance")
@@ -70,7 +73,8 @@ def printed_invoice_lines(t: Tables, versions: tuple[int, ...] = ALL_VERSIONS) -
         F.max(backoffice).alias("in_backoffice"), F.max(F.col("source") == POS).alias("in_pos"),
         F.max(backoffice & F.coalesce("is_correction", F.lit(False))).alias("is_correction"),
         F.count_if(F.col("is_advance") == F.lit(False)).cast("int").alias("n1"), F.count("*").cast("int").alias("n2")))
-    coded = (t.doc_lines.select("doc_id", "source", "line_no", "position", *LINE_FIELDS)
+    chosen = t.doc_lines if ids is None else t.doc_lines.join(ids.select("doc_id"), "doc_id", "left_semi")
+    coded = (chosen.select("doc_id", "source", "line_no", "position", *LINE_FIELDS)
              .join(product_codes(t), "product_id", "left"))
     lines = (t.by_document(coded).join(headers, "doc_id")
              .where((backoffice & F.col("in_backoffice")) | ((F.col("source") == POS) & F.col("in_pos"))))

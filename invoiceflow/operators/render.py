@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from invoiceflow.functions.dates import month_start
 from invoiceflow.operators import documents as docs
 from invoiceflow.operators import gtu, identity, lines, notes, parties, payments, vat
+from invoiceflow.session import bounded, written
 from invoiceflow.sources.payloads import NS_V1, NS_V2
 from invoiceflow.sources.tables import Tables
 
@@ -88,7 +89,7 @@ def _only(df: DataFrame, ids: DataFrame | None) -> DataFrame:
     """``df`` restricted to the documents in ``ids`` (all of them when ``ids`` is None)."""
     if ids is None:
         return df
-    return df.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return df.join(ids.select("doc_id"), "doc_id", "left_semi")
 
 
 def export_rejects(t: Tables, ids: DataFrame | None = None) -> DataFrame:
@@ -126,6 +127,8 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
         t.write_once("stray_lines", lambda: docs.stray_lines(t), small=True)
         t.write_once("product_codes", lambda: gtu.product_codes(t), small=True)
         t.write_once("order_documents", lambda: lines.order_documents(t), small=True)
+    if ids is not None:
+        ids = bounded(written(ids.select("doc_id").distinct(), "chosen_documents"))  # asked for by every section
     d = (_only(docs.documents(t).select("doc_id", "source", "till_id", "issued_at", "is_net"), ids)
          .join(export_rejects(t, ids).select("doc_id"), "doc_id", "left_anti"))
     kinds = docs.classify_invoices(t).select("doc_id", "kind")
@@ -157,7 +160,7 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
         adv_el = F.struct(F.when(F.col("is_registered"), F.col("reference")).alias("NrKSeFFaZaliczkowej"),
                           F.when(~F.col("is_registered"), F.col("reference")).alias("NrFaZaliczkowej"))
     advances = _sorted_list(refs, "doc_id", ["advance_id"], adv_el, "advances")
-    pl = lines.printed_invoice_lines(t, versions=(v,))
+    pl = lines.printed_invoice_lines(t, versions=(v,), ids=ids)
     line_el = F.struct(
         F.col("line_no").alias("NrWierszaFa"), F.col("name").alias("P_7"),
         *([F.col("product_id").cast("string").alias("Indeks")] if v == 2 else []),
@@ -205,7 +208,7 @@ def nest_invoices(t: Tables, version: int = 2, pin_hubs: bool = True, ids: DataF
     j = (d.join(seller, "till_id", "left").join(regs, "till_id", "left").join(footers, "till_id", "left")
          .join(per_doc, "doc_id", "left")
          # The lines, by far the largest section, are at their document already.
-         .join(_only(line_list, ids), "doc_id", "left"))
+         .join(line_list, "doc_id", "left"))
 
     # Texts are cleaned where they enter the record, so dates and fixed texts need no look.
     j = j.select(*[clean_record(F.col(f.name), f.dataType).alias(f.name) for f in j.schema])
