@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int,
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = _loaded(tokenizer), 0
-        for batch in small_batches(batches, "text", 4 << 20):
+        for batch in small_batches(batches, "text", 1 << 20):
             ids = known.gathered(_words(batch.column(1)), end_id)
             n = np.diff(ids.offsets.to_numpy())
             starts = start + np.cumsum(n) - n
