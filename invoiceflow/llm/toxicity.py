@@ -183,9 +183,10 @@ def train_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "t
     Toxic texts are taught by their worst phrase, also with a character
     inserted, if the last fit finds it toxic; clean texts by the phrase that looks worst.
     """
-    rows = docs.select(F.col(label_col).alias("toxic"), F.col(text_col).alias("text")).dropna()
+    # Each column on its own, so that labels joined to texts are counted without moving the texts.
+    rows = docs.select(F.col(label_col).alias("toxic"), F.col(text_col).alias("text")).dropna(subset=["toxic"]).dropna(subset=["text"])
     size = rows.count()
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, most_rows / max(1, size)))
+    rows = written(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, most_rows / max(1, size))), "toxicity_rows")
 
     # Copies of a text would make any of its words stand out, so each sentence counts once.
     sentences = (rows.select("toxic", F.explode(F.split("text", r"[.!?\n]+")).alias("text"))

@@ -307,3 +307,19 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs, none):
     assert {r.lang_pred for r in language.predict_language(docs, model).where("doc_id is null or doc_id = 5").collect()} == {"und"}
     assert language.predict_language(none, language.train_language_model(none)).isEmpty()
     assert toxicity.score_toxicity(none, toxicity.train_toxicity(none.withColumn("toxic", personal_data.F.lit(0)))).isEmpty()
+
+
+def test_toxicity_training_reads_the_texts_twice(spark):
+    # Made-up words: "grobnik" marks the texts labelled toxic.
+    rows = [(f"plain words number {i} here" + (" you grobnik" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "text string, toxic int").mapInArrow(counted, "text string, toxic int")
+    model = toxicity.train_toxicity(docs)
+    assert model.slope > 0
+    assert read.value <= 2 * len(rows)
