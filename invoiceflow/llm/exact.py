@@ -26,13 +26,13 @@ from invoiceflow.llm.batches import small_batches
 from invoiceflow.session import job_output_dir
 
 
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The last column, a text, becomes the SHA-256 of its bytes with A-Z lower-cased."""
-    for batch in small_batches(batches, "_text"):
-        texts = batch.columns[-1].cast(pa.binary()).to_pylist()
+def _digests(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Each row with the SHA-256 of its text's bytes with A-Z lower-cased; a column ``_text`` goes."""
+    for batch in small_batches(batches, text):
+        texts = batch.column(text).cast(pa.binary()).to_pylist()
         digest = [hashlib.sha256((t or b"").lower()).digest() for t in texts]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(digest, pa.binary())],
-                                         names=[*batch.schema.names[:-1], "_digest"])
+        kept = [c for c in batch.schema.names if c != "_text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(digest, pa.binary())], names=[*kept, "_digest"])
 
 
 def merge_counters(counts: dict[bytes, int], more: Iterable[tuple[bytes, int]], counters: int) -> dict[bytes, int]:
@@ -65,11 +65,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  keep: tuple[str, ...] = (), counters: int = 1000) -> DataFrame:
     """Every row's id and ``keep``, with keep_id, group_size, kept and text_sha256 of its group of equal texts."""
     spark = docs.sparkSession
+    text = f"_keep_{text_col}" if text_col in keep else "_text"  # a text that is kept is sent once
     rows = docs.select(F.col(id_col).alias("_id"), *[F.col(c).alias(f"_keep_{c}") for c in keep],
-                       F.monotonically_increasing_id().alias("_row"), F.col(text_col).alias("_text"))
+                       F.monotonically_increasing_id().alias("_row"), *([] if text_col in keep else [F.col(text_col).alias(text)]))
     schema = rows.drop("_text").schema.simpleString()[len("struct<"):-1]
     path = job_output_dir(spark, "text_digests")
-    rows.mapInArrow(_digests, f"{schema}, _digest binary").write.parquet(path)
+    rows.mapInArrow(lambda x: _digests(x, text), f"{schema}, _digest binary").write.parquet(path)
     digests = spark.read.parquet(path)
 
     best = [F.max(F.struct("_id", "_row")), F.count("*")]
