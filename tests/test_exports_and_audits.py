@@ -51,7 +51,7 @@ def test_forbidden_characters_never_reach_the_xml(spark, folder, version):
 
 def test_exports_of_both_versions_write_shared_tables_once(spark, folder):
     t = Tables(spark, folder)
-    kept = Path(shared_dir(spark)) / "invoiceflow-out" / "own_lines"
+    kept = Path(shared_dir(spark)) / "invoiceflow-out" / "stray_lines"
     before = set(kept.glob("*"))
     for version in (1, 2):
         render.nest_invoices(t, version)
