@@ -17,10 +17,14 @@ bring, the longer the prefix and the more matches are asked for before two sets
 are compared. How common a shingle is, is counted within each task:
 this only sets the order, which is the same for all sets, and never the result.
 
-Large groups of near copies never become all pairs. First each set is
-compared with a few partners of other components only. What is left to compare are pairs of sets of different
+Large groups of near copies never become all pairs. First each set that has
+shingles of many sets is compared with a few partners of other components only. What is left to compare are pairs of sets of different
 components, which are all compared; so no link between components is lost.
 
+Two steps compare a pair. A sketch of each set, of one or two bits a shingle,
+tells how many shingles differ at least, which rules out most pairs that aren't
+linked and never one that is. Only the sets of the other pairs are moved whole.
+
 Sets are named by 64-bit hashes of their shingles: among a billion different
 texts, the chance that any two get the same name is about 3 %.
 """
@@ -50,6 +54,8 @@ COMMON = (4, 32, 256)
 EXTRA = 6
 #: Partners that each set is compared with, turn by turn, before all remaining pairs are.
 TURNS = (1, 4, 16)
+#: Only shingles of more sets than this make partners; the others give few pairs anyway.
+MANY = 8
 WORD_BYTE = np.array([chr(b) not in " \t\n\r\v\f" for b in range(256)])
 
 
@@ -95,12 +101,36 @@ def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int]:
     return shingles[order[:base + more]], more
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each value of a shingle's last bits, whether the number of shingles that end so is odd."""
+    bits = 64 << max(0, len(shingles).bit_length() - 6)
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """How many shingles at least are in only one of two sets, going by their sketches."""
+    a, b = int.from_bytes(x, "little"), int.from_bytes(y, "little")
+    if len(x) < len(y):
+        a, b = b, a
+    bits, fewer = 8 * max(len(x), len(y)), 8 * min(len(x), len(y))
+    while bits > fewer:
+        bits //= 2
+        a = (a >> bits) ^ (a & ((1 << bits) - 1))
+    return (a ^ b).bit_count()
+
+
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row with the size and name of its set; the first row of a set in a task has the sketch too."""
+    met: set[int | None] = {None}
     for batch in small_batches(batches, "_text"):
         sets = shingle_sets(batch.columns[-1].cast(pa.binary()).to_pylist())
+        names, sketches = [*map(set_name, sets)], []
+        for name, x in zip(names, sets, strict=True):
+            sketches.append(None if name in met else sketch(x))
+            met.add(name)
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([len(x) for x in sets], pa.int64()),
-                                          pa.array(map(set_name, sets), pa.int64())],
-                                         names=[*batch.schema.names[:-1], "n_shingles", "set"])
+                                          pa.array(names, pa.int64()), pa.array(sketches, pa.binary())],
+                                         names=[*batch.schema.names[:-1], "n_shingles", "set", "sketch"])
 
 
 def _new_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int], list[int], list[np.ndarray]]]:
@@ -129,12 +159,14 @@ def _prefixes(batches: Iterable[pa.RecordBatch], common: list[Sieve]) -> Iterato
                                           *map(pa.array, (*columns, place))], names=["shingle", "set", "size", "more", "place"])
 
 
-def _shingles(batches: Iterable[pa.RecordBatch], asked: Sieve) -> Iterator[pa.RecordBatch]:
-    """The shingles of sets that may be asked for."""
+def _shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, _, names, sets in _new_sets(batches):
-        keep = np.flatnonzero(asked.keep(np.array(names, np.int64).view(np.uint64))) if names else []
-        yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in keep], pa.int64()), pa.array([sets[i].tobytes() for i in keep], pa.binary())],
-                                         names=["set", "shingles"])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], names=["set", "shingles"])
+
+
+@F.pandas_udf(LongType())
+def _least_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([least_apart(x, y) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
 @F.pandas_udf(LongType())
@@ -143,17 +175,29 @@ def _common(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the other columns of ``sets`` for either, named ``_a`` and ``_b``."""
+    for x in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in sets.columns if c != "set"]), x)
+    return pairs
+
+
+def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) of sets that are similar enough."""
-    both = (bounded(written(pairs, "near_pairs")).join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b"))
-    total = F.octet_length("x") / 8 + F.octet_length("y") / 8
-    return both.withColumn("common", _common("x", "y")).where(F.col("common") * 100 >= (total - F.col("common")) * PERCENT).select("a", "b")
+    total = F.col("n_shingles_a") + F.col("n_shingles_b")
+    close = written(_both(bounded(written(pairs, "near_pairs")), sketches)
+                    .where((total - _least_apart("sketch_a", "sketch_b")) * (100 + PERCENT) >= total * 2 * PERCENT)
+                    .select("a", "b", "text_hash_a", "text_hash_b", total.alias("total")), "near_close")
+    needed = written(close.select(F.explode(F.array("text_hash_a", "text_hash_b")).alias("text_hash")).distinct(), "near_needed")
+    sets = written(texts.join(bounded(needed), F.xxhash64("_text") == F.col("text_hash"), "left_semi")
+                   .mapInArrow(_shingles, "set long, shingles binary").dropDuplicates(["set"]), "near_sets")
+    return (_both(bounded(close.select("a", "b", "total")), sets).withColumn("common", _common("shingles_a", "shingles_b"))
+            .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * PERCENT).select("a", "b"))
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """Prefix shingles that several sets have, with their number of sets."""
-    rows = rows.dropDuplicates(["shingle", "set"])  # several tasks may have met a set
+    rows = rows.repartition("shingle").dropDuplicates(["shingle", "set"])  # several tasks may have met a set
     return rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
 
 
@@ -218,25 +262,22 @@ def _crossing(rows: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row's id and ``keep`` with n_shingles and component_id, the smallest id reachable over links."""
-    rows = docs.select(F.col(id_col).alias("_id"), *[F.col(c).alias(f"_keep_{c}") for c in keep], F.col(text_col).alias("_text"))
+    rows = docs.select(F.col(id_col).alias("_id"), *[F.col(c).alias(f"_keep_{c}") for c in keep],
+                       F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("_text"))
     schema = rows.drop("_text").schema.simpleString()[len("struct<"):-1]
-    members = written(rows.mapInArrow(_members, f"{schema}, n_shingles long, set long"), "near_members")
+    members = written(rows.mapInArrow(_members, f"{schema}, n_shingles long, set long, sketch binary"), "near_members")
     texts = rows.select("_text")
     share = docs.sparkSession.sparkContext.broadcast
     counts = written(texts.mapInArrow(_repeated, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON[0]), "near_common")
     common = share([sieve(counts.where(F.col("n") >= n)) for n in COMMON])
     shared = written(_candidates(texts.mapInArrow(lambda x: _prefixes(x, common.value), "shingle long, set long, size long, more long, place long")), "near_shared")
-    named = written(shared.select(F.col("set").alias("value")).distinct(), "near_names")
-    asked = share(sieve(named))
-    sets = written(texts.mapInArrow(lambda x: _shingles(x, asked.value), "set long, shingles binary")
-                   .join(bounded(named), F.col("set") == F.col("value"), "left_semi").dropDuplicates(["set"]), "near_sets")
-
-    links, apart = None, _apart(shared, None, 0)
-    for turn, most in enumerate(TURNS, 1):
-        found = written(_linked(_partners(apart, most), sets), "near_links")
+    sketches = written(members.where("sketch is not null").select("set", "n_shingles", "text_hash", "sketch").dropDuplicates(["set"]), "near_sketches")
+
+    links, many = None, shared.where(F.col("n") > MANY)
+    for turn, most in enumerate(TURNS):
+        found = written(_linked(_partners(_apart(many, links, turn), most), sketches, texts), "near_links")
         links = found if links is None else links.unionByName(found)
-        apart = _apart(shared, links, turn)
-    links = links.unionByName(written(_linked(_crossing(apart), sets), "near_links"))
+    links = links.unionByName(written(_linked(_crossing(_apart(shared, links, len(TURNS))), sketches, texts), "near_links"))
     labels = components(links).withColumnRenamed("id", "set")
 
     grouped = members.where("set is not null").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))

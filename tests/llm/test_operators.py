@@ -12,6 +12,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -89,6 +90,25 @@ def test_near_copies(docs, none):
     assert near.near_copies(none).isEmpty()
 
 
+def test_sketches_never_count_too_many_differences():
+    draw = np.random.default_rng(1)
+    for n, other, both in ((3, 4, 2), (60, 70, 55), (500, 520, 450), (900, 1100, 880), (40, 4000, 10)):
+        x = np.unique(draw.integers(0, 1 << 63, n + other, dtype=np.uint64))
+        a, b = x[:n], x[n - both:n - both + other]
+        apart = len(np.setxor1d(a, b))
+        assert near.least_apart(near.sketch(a), near.sketch(b)) == near.least_apart(near.sketch(b), near.sketch(a)) <= apart
+        assert near.least_apart(near.sketch(a), near.sketch(a)) == 0
+
+
+def test_only_texts_that_may_be_linked_are_compared_whole(spark):
+    """Two texts that share no more than a passage are told apart without moving their shingles."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "invoiceflow-out", "near_sets")
+    before = set(folder.glob("*"))
+    rows = spark.createDataFrame([(i, f"{_prose(50 + i // 2, 40)} {_prose(100 + i, 200)}") for i in range(30)], "doc_id long, text string")
+    assert {r.component_id for r in near.near_copies(rows).collect()} == set(range(30))
+    assert sum(spark.read.parquet(str(f)).count() for f in set(folder.glob("*")) - before) == 0
+
+
 def test_components_of_a_long_path(spark):
     ids = random.Random(1).sample(range(-500, 500), 400)
     links = [(a, b) for a, b in zip(ids[:-1], ids[1:], strict=True) if b != ids[200]]
