@@ -33,3 +33,15 @@ def test_many_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     dealt = t.by_document(t.doc_lines)
     assert dealt.rdd.getNumPartitions() == 2 * usual + 1
     assert dealt.count() == 2 * usual
+
+
+def test_many_lines_are_not_put_together_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_AT_ONCE", 1)
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.range(2 * cores).withColumnRenamed("id", "doc_id")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    try:
+        assert tables.Tables(spark, frames={"doc_lines": lines}).by_document(lines).rdd.getNumPartitions() == 4 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
