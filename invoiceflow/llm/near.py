@@ -7,15 +7,14 @@ the same set of shingles are one set in all that follows, so exact copies
 never form pairs. Repeated ids and rows are handled as separate rows; a null
 id gives way to any other as name of a component.
 
-Candidates come from prefixes that must match several times. Shingles are
-ordered by how many texts have them, as far as known, and then by hash, so
-passages that many documents share come last. If two sets x and y are linked,
-they have at least ``o = ceil(3/7 (|x| + |y|))`` shingles in common, and m of these
-are among the first ``|x| - o + m`` and ``|y| - o + m``. Every set takes the
-shortest prefix (m = 1) while its shingles are rare. The more candidates they may
-bring, the longer the prefix and the more matches are asked for before two sets
-are compared. How common a shingle is, is counted within each task:
-this only sets the order, which is the same for all sets, and never the result.
+Candidates come from prefixes. Shingles are ordered by how many texts have them,
+as far as known, and then by hash, so passages that many documents share come
+last. If two sets x and y are linked, they have at least ``o = ceil(3/7 (|x| + |y|))``
+shingles in common, and one of these is among the first ``|x| - o + 1`` and
+``|y| - o + 1``. So a set that has a little less in common with a large group of near
+copies than a link takes meets its members only where they share a rarer shingle
+too. How common a shingle is, is counted within each task: this only sets the order,
+which is the same for all sets, and never the result.
 
 Large groups of near copies never become all pairs. First each set that has
 shingles of many sets is compared with a few partners of other components only. What is left to compare are pairs of sets of different
@@ -50,8 +49,6 @@ SHINGLE = 5
 PERCENT = 75
 #: Shingles met this often or more in tasks that met them several times are ordered after rarer ones.
 COMMON = (4, 32, 256)
-#: Further matches asked for: at most so many hundredths of the set's size.
-EXTRA = 6
 #: Partners that each set is compared with, turn by turn, before all remaining pairs are.
 TURNS = (1, 4, 16)
 #: Only shingles of more sets than this make partners; the others give few pairs anyway.
@@ -87,18 +84,13 @@ def _repeated(batches: Iterable[pa.RecordBatch], at_once: int = 1 << 22) -> Iter
     yield several(held)
 
 
-def prefix(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles by which a set looks for others, and how many further matches it asks for.
+def prefix(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The shingles by which a set looks for others, rare ones first.
 
     ``classes`` tells how common each shingle is, from 0 for rare ones.
     """
     n = len(shingles)
-    order = np.lexsort((shingles, classes))
-    base = n - (n * PERCENT + 99) // 100 + 1
-    # Each class stands for eight times the texts of the one before.
-    cost = (8.0 ** classes[order[:base]]).mean()
-    more = int(n * EXTRA / 100 * min(1.0, np.log2(cost) / 6))
-    return shingles[order[:base + more]], more
+    return shingles[np.lexsort((shingles, classes))[:n - (n * PERCENT + 99) // 100 + 1]]
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -152,11 +144,11 @@ def _prefixes(batches: Iterable[pa.RecordBatch], common: list[Sieve]) -> Iterato
         every = np.concatenate([*sets, np.zeros(0, np.uint64)])
         classes = np.split(sum((c.keep(every).astype(np.int64) for c in common), np.zeros(len(every), np.int64)), np.cumsum(sizes)[:-1])
         found = [prefix(x, c) for x, c in zip(sets, classes, strict=False)]
-        length = np.array([len(x) for x, _ in found], np.int64)
-        columns = [np.repeat(np.array(c, np.int64), length) for c in (names, sizes, [more for _, more in found])]
+        length = np.array([len(x) for x in found], np.int64)
+        columns = [np.repeat(np.array(c, np.int64), length) for c in (names, sizes)]
         place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*[x for x, _ in found], every[:0]]).view(np.int64)),
-                                          *map(pa.array, (*columns, place))], names=["shingle", "set", "size", "more", "place"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, every[:0]]).view(np.int64)),
+                                          *map(pa.array, (*columns, place))], names=["shingle", "set", "size", "place"])
 
 
 def _shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,14 +198,9 @@ def _alike(a: Column, b: Column) -> Column:
     return (a * 100 >= b * PERCENT) & (b * 100 >= a * PERCENT)
 
 
-def _asked() -> Column:
-    """How many matches sets a and b must have in their prefixes."""
-    return F.least("more_a", "more_b") + 1
-
-
 def _counts() -> Column:
-    """Whether a shingle of sets a and b, going by its place in either, is one of the matches that linked sets must have."""
-    room = _asked() - F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
+    """Whether a shingle of sets a and b, going by its place in either, is among those of which linked sets must share one."""
+    room = 1 - F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
     return _alike(F.col("size_a"), F.col("size_b")) & (F.col("place_a") < F.col("size_a") + room) & (F.col("place_b") < F.col("size_b") + room)
 
 
@@ -246,18 +233,17 @@ def _partners(rows: DataFrame, most: int) -> DataFrame:
 
 
 def _crossing(rows: DataFrame) -> DataFrame:
-    """All pairs of sets of different components that have as many matches as linked sets must have."""
+    """Pairs of sets of different components, once for each shingle of which linked sets must share one."""
     def side(frame: DataFrame, x: str) -> DataFrame:
-        return frame.withColumnsRenamed({c: f"{c}_{x}" for c in ("label", "set", "size", "more", "place")})
+        return frame.withColumnsRenamed({c: f"{c}_{x}" for c in ("label", "set", "size", "place")})
 
     # Components first, by the best that their sets of one size have, so a large one is not spread out in vain.
-    best = rows.groupBy("shingle", "label", "size").agg(F.min("place").alias("place"), F.max("more").alias("more"))
+    best = rows.groupBy("shingle", "label", "size").agg(F.min("place").alias("place"))
     two = (side(best, "a").join(side(best, "b"), "shingle").where((F.col("label_a") < F.col("label_b")) & _counts())
            .select("shingle", "label_a", "size_a", "label_b", "size_b"))
-    rows = rows.select("shingle", "label", "set", "size", "more", "place")
-    pairs = (two.join(side(rows, "a"), ["shingle", "label_a", "size_a"]).join(side(rows, "b"), ["shingle", "label_b", "size_b"]).where(_counts())
-             .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"), _asked().alias("asked")).count())
-    return pairs.where("count >= asked").select("a", "b")
+    rows = rows.select("shingle", "label", "set", "size", "place")
+    return (two.join(side(rows, "a"), ["shingle", "label_a", "size_a"]).join(side(rows, "b"), ["shingle", "label_b", "size_b"]).where(_counts())
+            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -270,14 +256,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     share = docs.sparkSession.sparkContext.broadcast
     counts = written(texts.mapInArrow(_repeated, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON[0]), "near_common")
     common = share([sieve(counts.where(F.col("n") >= n)) for n in COMMON])
-    shared = written(_candidates(texts.mapInArrow(lambda x: _prefixes(x, common.value), "shingle long, set long, size long, more long, place long")), "near_shared")
+    shared = written(_candidates(texts.mapInArrow(lambda x: _prefixes(x, common.value), "shingle long, set long, size long, place long")), "near_shared")
     sketches = written(members.where("sketch is not null").select("set", "n_shingles", "text_hash", "sketch").dropDuplicates(["set"]), "near_sketches")
 
     links, many = None, shared.where(F.col("n") > MANY)
     for turn, most in enumerate(TURNS):
         found = written(_linked(_partners(_apart(many, links, turn), most), sketches, texts), "near_links")
         links = found if links is None else links.unionByName(found)
-    links = links.unionByName(written(_linked(_crossing(_apart(shared, links, len(TURNS))), sketches, texts), "near_links"))
+    links = links.unionByName(written(_linked(_crossing(_apart(shared, links, len(TURNS))).distinct(), sketches, texts), "near_links"))
     labels = components(links).withColumnRenamed("id", "set")
 
     grouped = members.where("set is not null").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))

@@ -109,6 +109,24 @@ def test_only_texts_that_may_be_linked_are_compared_whole(spark):
     assert sum(spark.read.parquet(str(f)).count() for f in set(folder.glob("*")) - before) == 0
 
 
+def test_texts_just_short_of_a_link_do_not_meet_a_whole_group(spark, monkeypatch):
+    """Texts that have nearly enough in common with each of many near copies aren't paired with all of them."""
+    def edited(i: int, places: range) -> str:
+        words = _prose(7, 150).split()
+        for at in places:
+            words[at] = f"word{i}at{at}"
+        return " ".join(words)
+
+    copies, others = 60, 30
+    rows = [(i, edited(i, range(10 + i, 11 + i))) for i in range(copies)] + [(i, edited(i, range(10 + i % 10, 150, 28))) for i in range(copies, copies + others)]
+    crossing, left = near._crossing, []
+    monkeypatch.setattr(near, "_crossing", lambda rows: left.append(rows) or crossing(rows))
+    found = near.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < copies else i for i in range(copies + others)}
+    a, b = (left[0].select("shingle", *[left[0][c].alias(f"{c}_{x}") for c in left[0].columns if c != "shingle"]) for x in "ab")
+    assert a.join(b, "shingle").where("label_a < label_b").where(near._counts()).count() < copies * others / 10
+
+
 def test_components_of_a_long_path(spark):
     ids = random.Random(1).sample(range(-500, 500), 400)
     links = [(a, b) for a, b in zip(ids[:-1], ids[1:], strict=True) if b != ids[200]]
